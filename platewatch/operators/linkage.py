@@ -122,7 +122,7 @@ def _keep_smallest(name):
 
 def unique_right_links(pairs: DataFrame, right_key: str = "yelp_id") -> DataFrame:
     """Candidate links whose business is claimed by exactly one pair."""
-    return keep_unique(pairs, right_key)
+    return keep_unique(pairs, right_key).select(*pairs.columns)
 
 
 def one_to_one(pairs: DataFrame, left_key: str = "lv_id", right_key: str = "yelp_id") -> DataFrame:
@@ -131,4 +131,4 @@ def one_to_one(pairs: DataFrame, left_key: str = "lv_id", right_key: str = "yelp
     The order matters: pairs (a,x) (a,y) (b,y) give (b,y).  A pair present twice
     removes itself.
     """
-    return keep_unique(keep_unique(pairs, left_key), right_key)
+    return keep_unique(keep_unique(pairs, left_key), right_key).select(left_key, right_key)

@@ -20,7 +20,7 @@ def keep_unique(df: DataFrame, key: str) -> DataFrame:
     A partial aggregation counts keys, then a left-semi join keeps the singles.
     """
     singles = key_counts(df.where(F.col(key).isNotNull()), key).where(F.col("n") == 1).select(key)
-    return df.join(singles, key, "left_semi")
+    return df.join(singles, key, "left_semi").select(*df.columns)
 
 
 def number_within(df: DataFrame, key: str | Sequence[str], order: Sequence[Column], k: int | None = None,
