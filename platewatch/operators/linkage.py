@@ -49,25 +49,35 @@ def nearest_matches(left: DataFrame, right: DataFrame, left_id: str, right_id: s
                     *[F.col(lk).alias(f"_l{j}") for j, (lk, _) in enumerate(keys)])
     l = l.where(F.col("_blk").isNotNull())
 
-    # Tile counts per block, from map-side combined counts of both sides.
-    rcount = r.groupBy("_blk").agg(F.count(F.lit(1)).alias("_nr"))
-    lcount = l.groupBy("_blk").agg(F.count(F.lit(1)).alias("_nl"))
-    tiles = (rcount.join(lcount, "_blk")
-             .select("_blk",
-                     F.ceil(F.col("_nr") / F.lit(right_chunk)).cast("int").alias("_rc"),
-                     F.ceil(F.col("_nl") / F.lit(left_chunk)).cast("int").alias("_lc")))
+    item = F.struct(F.col("_rid").alias("rid"), *[F.col(f"_k{j}").alias(f"k{j}") for j in range(m)])
+    if block:
+        # Tile counts per block, from map-side combined counts of both sides.
+        rcount = r.groupBy("_blk").agg(F.count(F.lit(1)).alias("_nr"))
+        lcount = l.groupBy("_blk").agg(F.count(F.lit(1)).alias("_nl"))
+        tiles = (rcount.join(lcount, "_blk")
+                 .select("_blk",
+                         F.ceil(F.col("_nr") / F.lit(right_chunk)).cast("int").alias("_rc"),
+                         F.ceil(F.col("_nl") / F.lit(left_chunk)).cast("int").alias("_lc")))
+        r_tiled, l_tiled = r.join(tiles, "_blk"), l.join(tiles, "_blk")
+    else:
+        # One block: the tile counts are two scalars, so no join on a constant key is needed.
+        nr, nl = r.count(), l.count()
+        if nr == 0 or nl == 0:
+            r, l = r.limit(0), l.limit(0)
+        rc, lc = max(1, -(-nr // right_chunk)), max(1, -(-nl // left_chunk))
+        r_tiled = r.withColumn("_rc", F.lit(rc)).withColumn("_lc", F.lit(lc))
+        l_tiled = l.withColumn("_rc", F.lit(rc)).withColumn("_lc", F.lit(lc))
 
     # Business chunks: one array of at most ~right_chunk candidates per (block, chunk),
     # copied once per permit group of the block.
-    item = F.struct(F.col("_rid").alias("rid"), *[F.col(f"_k{j}").alias(f"k{j}") for j in range(m)])
-    chunks = (r.join(tiles, "_blk")
+    chunks = (r_tiled
               .withColumn("_rchunk", F.pmod(F.xxhash64("_rid"), F.col("_rc")).cast("int"))
               .groupBy("_blk", "_rchunk", "_lc").agg(F.collect_list(item).alias("_items"))
               .withColumn("_lgroup", F.explode(F.sequence(F.lit(0), F.col("_lc") - 1)))
               .drop("_lc"))
 
     # Permit groups: each permit is copied once per business chunk of its block.
-    lrows = (l.join(tiles, "_blk")
+    lrows = (l_tiled
              .withColumn("_lgroup", F.pmod(F.xxhash64("_lid"), F.col("_lc")).cast("int"))
              .withColumn("_rchunk", F.explode(F.sequence(F.lit(0), F.col("_rc") - 1)))
              .drop("_rc", "_lc"))
