@@ -58,6 +58,16 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Column) -> Da
             .select(*[F.col("_row")[c].alias(c) for c in cols]))
 
 
+def count_within(df: DataFrame, key: str, name: str = "n") -> DataFrame:
+    """Each row with the number of rows sharing its key; rows with a null key are dropped first."""
+    return df.where(F.col(key).isNotNull()).withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(key)))
+
+
+def restrict_to_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Full rows of ``df`` whose ``key`` appears in ``ids`` (a left-semi join, no duplication)."""
+    return df.join(ids.select(key), key, "left_semi")
+
+
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).distinct()
 

@@ -53,3 +53,8 @@ def read_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """SQL over named DataFrames: ``run_sql(spark, "SELECT * FROM {t}", t=df)``."""
+    return spark.sql(query, **tables)

@@ -73,3 +73,13 @@ def test_tone_items_and_risk_words(spark):
     assert one(spark, item_score("v", 3), ["Anger:0.1"], ddl) is None
     words = [one(spark, risk_label("v"), c, "v int") for c in (0, 1, 2, 7, None)]
     assert words == ["Low", "Medium", "High", "High", "High"]
+
+
+def test_relational_helpers(spark):
+    from platewatch.operators.relational import count_within, restrict_to_ids
+    from platewatch.sources.readers import run_sql
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int")
+    assert sorted((r["k"], r["n"]) for r in count_within(df, "k").collect()) == [("a", 2), ("a", 2), ("b", 1)]
+    ids = spark.createDataFrame([("a",), ("a",)], "k string")
+    assert restrict_to_ids(df, ids, "k").count() == 2
+    assert run_sql(spark, "SELECT sum(v) AS s FROM {t}", t=df).first()["s"] == 10

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from platewatch.operators.features import euclidean
-from platewatch.operators.models import confusion, evaluate, hash_split
+from platewatch.operators.models import confusion, evaluate, hash_split, majority_error
 from platewatch.plans import modelling
 
 
@@ -44,6 +44,9 @@ def test_tree_and_transfer(spark, data_root):
     again = modelling.train_tree(spark, data)[1]
     key = lambda df: sorted((r["lv_id"], r["worker_id"] if "worker_id" in r else "", r["prediction"]) for r in df.collect())
     assert key(predictions) == key(again)
+    test = predictions.where("split = 'test'")
+    error = test.where("label <> prediction").count() / test.count()
+    assert error <= reports["majority_error"]
     risk = modelling.transfer_second_city(spark, data, f"{spark.sparkContext.getCheckpointDir()}/t-risk", model)
     assert risk.count() == risk.select("yelp_id").distinct().count()
 
@@ -51,6 +54,8 @@ def test_tree_and_transfer(spark, data_root):
 def test_naive_bayes_keeps_label_values(spark, data_root):
     out = modelling.train_naive_bayes_job(spark, f"{data_root}/sf0.01")
     train_labels = {r[0] for r in out.where("split = 'train'").select("label").distinct().collect()}
+    test = out.where("split = 'test'")
+    assert test.where("label <> prediction").count() / test.count() <= majority_error(out)
     assert {r[0] for r in out.select("prediction").distinct().collect()} <= train_labels
 
 
