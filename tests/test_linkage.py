@@ -88,3 +88,12 @@ def test_no_cartesian_product_in_plan(spark, small):
     left, right = linking.linkage_inputs(spark, small)
     plan = linking.nearest(left, right)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_blocked_agreement_counts(spark, small):
+    row = linking.blocked_agreement_job(spark, small).first()
+    left, right = linking.linkage_inputs(spark, small)
+    assert row["nearest_pairs"] == linking.nearest(left, right).count()
+    assert row["blocked_pairs"] == linking.blocked_nearest(left, right).count()
+    assert row["shared_pairs"] <= min(row["nearest_pairs"], row["blocked_pairs"])
+    assert abs(row["kept_share"] - row["shared_pairs"] / row["nearest_pairs"]) < 1e-12
