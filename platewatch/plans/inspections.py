@@ -11,7 +11,7 @@ from ..operators.relational import latest_per_key
 from ..session import work_path
 from ..sources.readers import read_table
 from ..sources.schemas import schema_of
-from ..sources.versioned import VersionedTable, fingerprint
+from ..sources.versioned import BucketedTable, VersionedTable, fingerprint
 from ..sources.writers import write_parquet
 
 RATE_SCHEMA = ("permit string, inspections bigint, first_date date, last_date date, span_years double, "
@@ -96,24 +96,20 @@ def load_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_inspections(spark: SparkSession, target_root: str, delivery: DataFrame,
-                      delivery_id: str | None = None) -> DataFrame:
+                      delivery_id: str | None = None, buckets: int = 64) -> DataFrame:
     """Merge an inspection delivery into the target keyed by SERIAL_NUMBER; newer RECORD_UPDATED wins.
 
     The merged result is idempotent (re-applying any rows changes nothing) and
-    order-free (batches in any order give the same table).  A commit is all or
-    nothing, so a stopped run leaves the previous version in place.
+    order-free (batches in any order give the same table).  Only the hash
+    buckets of SERIAL_NUMBER that the delivery touches are rewritten.  A commit
+    is all or nothing, so a stopped run leaves the previous version in place.
     """
-    table = VersionedTable(spark, target_root)
+    table = BucketedTable(spark, target_root, "SERIAL_NUMBER", buckets)
     schema = schema_of("inspections")
     delivery = delivery.select(*schema.fieldNames())
     delivery_id = delivery_id or fingerprint(delivery)
-    current = table.read(schema)
-    if delivery_id in table.applied():
-        return current
-    combined = delivery if current is None else current.unionByName(delivery)
-    merged = latest_per_key(combined, "SERIAL_NUMBER", F.col("RECORD_UPDATED"))
-    table.commit(merged, delivery_id)
-    return table.read(schema)
+    return table.merge(delivery, delivery_id,
+                       lambda rows: latest_per_key(rows, "SERIAL_NUMBER", F.col("RECORD_UPDATED")), schema)
 
 
 def upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from ..operators.tones import (enrich_text, latest_responses, lexicon_scores, le
 from ..session import work_path
 from ..sources.readers import read_table
 from ..sources.schemas import schema_of
-from ..sources.versioned import VersionedTable, fingerprint
+from ..sources.versioned import BucketedTable, fingerprint
 from ..sources.writers import write_parquet
 from .reviews import linked_reviews, second_city_top, select_top_reviews, top_reviews
 
@@ -40,18 +40,16 @@ def merge_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_responses(spark: SparkSession, target_root: str, delivery: DataFrame,
-                    delivery_id: str | None = None) -> DataFrame:
-    """Merge scoring responses into a target keyed by review_id; the kept response wins (see latest_responses)."""
-    table = VersionedTable(spark, target_root)
+                    delivery_id: str | None = None, buckets: int = 64) -> DataFrame:
+    """Merge scoring responses into a target keyed by review_id; the kept response wins (see latest_responses).
+
+    Only the hash buckets of review_id that the delivery touches are rewritten.
+    """
+    table = BucketedTable(spark, target_root, "review_id", buckets)
     schema = schema_of("tone_responses")
     delivery = delivery.select(*schema.fieldNames())
     delivery_id = delivery_id or fingerprint(delivery.withColumn("tones", F.array_join("tones", "|", "")))
-    current = table.read(schema)
-    if delivery_id in table.applied():
-        return current
-    combined = delivery if current is None else current.unionByName(delivery)
-    table.commit(latest_responses(combined), delivery_id)
-    return table.read(schema)
+    return table.merge(delivery, delivery_id, latest_responses, schema)
 
 
 def upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

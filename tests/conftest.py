@@ -30,8 +30,7 @@ def small(data_root):
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        f"{data_root}/odd") else f"{data_root}/odd"
+    return f"{data_root}/odd"
 
 
 @pytest.fixture()

@@ -48,6 +48,7 @@ def test_bands_at_and_around_cut_points(spark):
 
 
 def test_rate_cases(spark):
+    # Made-up inspection dates for the test.
     rows = []
     cases = {"p1": ["2015-03-10"], "p2": ["2015-03-01", "2015-03-15", "2015-03-31"],
              "p3": ["2015-01-31", "2015-02-01"],

@@ -90,3 +90,16 @@ def test_review_streams_equal_batch(spark, odd, scratch):
         F.sum(F.coalesce(useful, F.lit(0))).alias("useful_votes"), F.min("date").alias("first_date"),
         F.max("date").alias("last_date"))
     assert rows(counts) == rows(exp)
+
+
+def test_small_delivery_rewrites_only_its_buckets(spark, odd, scratch):
+    from platewatch.sources.versioned import BucketedTable
+    raw = read_table(spark, odd, "inspections")
+    merge_inspections(spark, scratch, raw, "all")
+    before = BucketedTable(spark, scratch, "SERIAL_NUMBER").manifest()
+    one = raw.orderBy("SERIAL_NUMBER").limit(1).withColumn("RECORD_UPDATED", F.col("RECORD_UPDATED") + F.expr("INTERVAL 1 DAY"))
+    merged = merge_inspections(spark, scratch, one, "one")
+    after = BucketedTable(spark, scratch, "SERIAL_NUMBER").manifest()
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1
+    assert merged.count() == raw.select("SERIAL_NUMBER").distinct().count()

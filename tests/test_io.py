@@ -8,6 +8,7 @@ from platewatch.sources.writers import load_report, write_csv, write_csv_shards,
 
 
 def test_report_round_trip_and_append(spark, scratch):
+    # Made-up report rows for the test.
     rows = [("Casa, \"Uno\"", 4.5, 1.25, "Low"), ("B", 2.0, 3.0, "High")]
     report = spark.createDataFrame(rows, "name string, score double, vio_per_year double, risk string")
     write_csv(report, f"{scratch}/csv")

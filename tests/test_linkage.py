@@ -14,6 +14,7 @@ def lev(a: str, b: str) -> int:
     return prev[-1]
 
 
+# Made-up permits and businesses for the test.
 LEFT = [("a", "Blue Wok", "1 OAK"), ("b", "Red Deli", "5 ELM"), ("c", "Taco Hut", "7 ASH"), ("d", "Sun Cafe", "2 FIR")]
 RIGHT = [("1", "Blue Wok", "1 OAK"), ("2", "Blue Wok", "900 PINE"), ("3", "Red Delis", "5 ELM"),
          ("4", "Taco Hut", "8 ASH"), ("5", "Taco Hut", "9 ASH"), ("6", "Sun Cafe", "4400 MAPLE"),
@@ -45,6 +46,7 @@ def test_small_tiles_give_the_same_answer(spark):
 
 
 def test_one_to_one_and_unique_links(spark):
+    # Made-up link pairs for the test.
     rows = [("a", "x"), ("a", "y"), ("b", "y"), ("c", "z"), ("d", "z"), ("e", "w"), ("f", "v"), ("f", "v")]
     df = spark.createDataFrame(rows, "lv_id string, yelp_id string")
     assert pairs(one_to_one(df)) == ["by", "ew"]

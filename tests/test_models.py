@@ -8,6 +8,7 @@ from platewatch.plans import modelling
 
 
 def test_metrics_arithmetic(spark):
+    # Made-up labels and predictions for the test.
     rows = [(0, 0, "test"), (0, 0, "test"), (0, 1, "test"), (1, 1, "test"), (2, 1, "test"), (2, 2, "test")]
     df = spark.createDataFrame(rows, "label int, prediction int, split string")
     got = {r["scope"]: r for r in evaluate(df).collect()}
