@@ -103,3 +103,20 @@ def test_small_delivery_rewrites_only_its_buckets(spark, odd, scratch):
     changed = [b for b in after if after[b] != before.get(b)]
     assert len(changed) == 1
     assert merged.count() == raw.select("SERIAL_NUMBER").distinct().count()
+
+
+def test_tone_profile_stream_equals_batch(spark, odd, scratch):
+    from platewatch.plans.reviews import linked_reviews, top_reviews
+    from platewatch.plans.tones import profiles_from_responses
+    from platewatch.streaming.tones import stream_tone_profiles
+    top = top_reviews(linked_reviews(spark, odd))
+    top.write.parquet(f"{scratch}/top")
+    top = spark.read.parquet(f"{scratch}/top")
+    raw = read_table(spark, odd, "tone_responses")
+    for part in split3(raw):
+        part.write.mode("append").parquet(f"{scratch}/landing")
+    got = stream_tone_profiles(spark, f"{scratch}/landing", top.select("review_id", "lv_id"), f"{scratch}/state",
+                               max_files_per_trigger=1)
+    expected = profiles_from_responses(top, raw, "lv_id", ()).select(*got.columns)
+    norm = lambda df: sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+    assert norm(got) == norm(expected)
