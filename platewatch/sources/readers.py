@@ -38,8 +38,11 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True, sep: str = ",") -> DataFrame:
-    """CSV with a header. A declared schema is preferred; without one types are inferred."""
-    reader = spark.read.option("header", header).option("sep", sep)
+    """CSV with a header. A declared schema is preferred; without one types are inferred.
+
+    Quoted fields may span lines (street addresses carry newlines), so records are parsed multi-line.
+    """
+    reader = spark.read.option("header", header).option("sep", sep).option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -84,3 +84,26 @@ def test_relational_helpers(spark):
     ids = spark.createDataFrame([("a",), ("a",)], "k string")
     assert restrict_to_ids(df, ids, "k").count() == 2
     assert run_sql(spark, "SELECT sum(v) AS s FROM {t}", t=df).first()["s"] == 10
+
+
+def test_flatten_tone_response_and_external_scorer(spark):
+    from platewatch.functions.tones import flatten_tone_response
+    from platewatch.operators.tones import enrich_text, tone_document
+    answer = tone_document([i / 20 for i in range(13)])
+    items = one(spark, flatten_tone_response("v"), answer)
+    assert len(items) == 13 and items[0] == "Anger:0.0" and items[12] == "Emotional Range:0.6"
+    assert one(spark, flatten_tone_response("v"), "{}") == []
+
+    def factory():
+        def score(text):
+            if "fail" in text:
+                raise RuntimeError("service error")
+            return tone_document([0.5] * 13)
+        return score
+
+    # Made-up review texts for the test.
+    df = spark.createDataFrame([("r1", "good food"), ("r2", "   "), ("r3", None), ("r4", "fail now")],
+                               "review_id string, text string")
+    out = enrich_text(df, "review_id", "text", factory).select("review_id", flatten_tone_response("response").alias("t"))
+    sizes = {r["review_id"]: len(r["t"]) for r in out.collect()}
+    assert sizes == {"r1": 13, "r2": 0, "r3": 0, "r4": 0}

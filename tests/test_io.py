@@ -48,3 +48,16 @@ def test_search_keys_are_literal(spark, small):
     assert publishing.search_contains(report, "%").count() == report.where("name like '%\\\\%%'").count()
     assert publishing.search_prefix(report, "").count() == report.where("name is not null").count()
     assert publishing.names_json(publishing.suggest(report, "no such name at all")).first()["json"] == "[]"
+
+
+def test_csv_and_json_sources_round_trip(spark, scratch, small):
+    from platewatch.sources.readers import read_csv, read_json
+    est = read_table(spark, small, "establishments")
+    (est.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/est_csv"))
+    back = read_csv(spark, f"{scratch}/est_csv", schema=schema_of("establishments"))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, est.collect()), key=str)
+    rev = read_table(spark, small, "reviews")
+    rev.write.json(f"{scratch}/rev_json")
+    again = read_json(spark, f"{scratch}/rev_json", schema=schema_of("reviews"))
+    assert sorted(map(str, again.collect())) == sorted(map(str, rev.collect()))
