@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.schemas import schema_of
-from ..sources.versioned import VersionedTable
+from ..sources.versioned import BucketedTable, VersionedTable
 
 
 def stream_source(spark: SparkSession, folder: str, table: str, glob: str | None = None,
@@ -46,3 +46,25 @@ def run_available(df: DataFrame, sink, checkpoint: str, output_mode: str = "upda
     query = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
              .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def bucketed_sink(target_root: str, key: str, combine: Callable[[DataFrame], DataFrame], schema: str,
+                  prepare: Callable[[DataFrame], DataFrame] | None = None, buckets: int = 64):
+    """A ``foreachBatch`` function merging each batch into a bucketed table exactly once.
+
+    ``prepare`` turns a batch into rows of the target's schema; ``combine``
+    folds stored and new rows of the touched buckets into the new rows.  Only
+    the key buckets present in the batch are rewritten.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        table = BucketedTable(spark, target_root, key, buckets)
+        tag = f"batch-{batch_id}"
+        if tag in table.applied():
+            return
+        rows = (prepare(batch) if prepare else batch).persist()
+        try:
+            table.merge(rows, tag, combine, schema)
+        finally:
+            rows.unpersist()
+    return sink
