@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.tones import latest_responses, parsed_scores, tone_profiles
 from ..plans.reviews import linked_reviews, top_reviews
