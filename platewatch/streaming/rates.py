@@ -5,35 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import leading_date
-from ..operators.rates import RATE_COLUMNS, with_rates
+from ..operators.rates import RATE_COLUMNS, inspection_summary, with_rates
 from ..plans.inspections import RATE_SCHEMA
 from ..session import work_path
-from ..sources.versioned import VersionedTable
-from .common import merge_sink, run_available, stream_source
+from ..sources.versioned import BucketedTable
+from .common import bucketed_sink, run_available, stream_source
 
 
-def _replace_permits(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    updated = with_rates(batch, n="inspections").select(*RATE_COLUMNS)
-    if current is None:
-        return updated
-    return current.join(updated.select("permit"), "permit", "left_anti").unionByName(updated)
+def _batch_rates(batch: DataFrame) -> DataFrame:
+    summary = inspection_summary(batch).withColumnRenamed("n", "inspections")
+    return with_rates(summary, n="inspections").select(*RATE_COLUMNS)
+
+
+def _add_rates(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy("permit").agg(F.sum("inspections").alias("inspections"),
+                                        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+    return with_rates(merged, n="inspections").select(*RATE_COLUMNS)
 
 
 def stream_rates(spark: SparkSession, folder: str, target_root: str, checkpoint: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the rate stream over the files available in ``folder``; return the current rate table.
 
-    The running count, first and last valid date per permit live in Spark's
-    state store, so no row is ever dropped for arriving late: there is no
-    watermark.  Each batch's changed permits replace their rows in the target.
+    Count, first and last valid date are mergeable, so each micro-batch is
+    summarised per permit and added to the stored rows of the permits' buckets;
+    the stored table is the only state.  No row is ever dropped for arriving
+    late (there is no watermark), and the batch ledger makes a replayed batch
+    count nothing twice.
     """
     src = stream_source(spark, folder, "inspections", glob, max_files_per_trigger)
-    d = leading_date("DATE")
-    running = src.groupBy(F.col("RESTAURANT_PERMIT").alias("permit")).agg(
-        F.count(F.lit(1)).alias("inspections"), F.min(d).alias("first_date"), F.max(d).alias("last_date"))
-    run_available(running, merge_sink(target_root, _replace_permits, RATE_SCHEMA), checkpoint)
-    return VersionedTable(spark, target_root).read(RATE_SCHEMA)
+    rows = src.select("RESTAURANT_PERMIT", "DATE")
+    sink = bucketed_sink(target_root, "permit", _add_rates, RATE_SCHEMA, prepare=_batch_rates)
+    run_available(rows, sink, checkpoint, output_mode="append")
+    return BucketedTable(spark, target_root, "permit").read(RATE_SCHEMA)
 
 
 def streaming_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
