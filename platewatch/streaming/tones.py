@@ -8,7 +8,7 @@ from ..operators.tones import latest_responses, parsed_scores, tone_profiles
 from ..plans.reviews import linked_reviews, top_reviews
 from ..session import work_path
 from ..sources.schemas import schema_of
-from ..sources.versioned import VersionedTable
+from ..sources.versioned import BucketedTable, VersionedTable
 from ..sources.writers import write_parquet
 from .common import run_available, stream_source
 
@@ -20,8 +20,9 @@ def stream_tone_profiles(spark: SparkSession, folder: str, top: DataFrame, root:
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep tone profiles of the static ``top`` reviews current as responses arrive.
 
-    Each batch first merges its responses into the current-response table
-    (latest ``scored_at`` wins, so a later response replaces an earlier one),
+    Each batch first merges its responses into the current-response table,
+    rewriting only the review-id buckets it touches (latest ``scored_at``
+    wins, so a later response replaces an earlier one),
     then recomputes the profiles of only the permits whose reviews it touched.
     Both tables record the batch id, so a replayed batch changes nothing.
     """
@@ -31,14 +32,11 @@ def stream_tone_profiles(spark: SparkSession, folder: str, top: DataFrame, root:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        resp_table = VersionedTable(spark, responses_root)
+        resp_table = BucketedTable(spark, responses_root, "review_id")
         prof_table = VersionedTable(spark, profiles_root)
         relevant = batch.join(review_ids.select("review_id"), "review_id", "left_semi").persist()
         try:
-            if tag not in resp_table.applied():
-                current = resp_table.read(resp_schema)
-                rows = relevant if current is None else current.unionByName(relevant)
-                resp_table.commit(latest_responses(rows), tag)
+            resp_table.merge(relevant, tag, latest_responses, resp_schema)
             if tag not in prof_table.applied():
                 responses = resp_table.read(resp_schema)
                 touched = review_ids.join(relevant.select("review_id"), "review_id", "left_semi") \
