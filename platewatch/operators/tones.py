@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import letter_tokens
 from ..functions.tones import COMPLETE_TONES, TONE_NAMES, is_complete, tone_columns
+from ..session import ship_package
 from .lookups import fits_in_map, map_literal
 
 
@@ -136,19 +137,6 @@ def enrich_text(df: DataFrame, id_col: str, text_col: str, scorer_factory: Calla
             yield pd.DataFrame({id_col: batch[id_col], "response": out,
                                 "scored_at": pd.Timestamp.now(tz="UTC")})
 
-    _ship_by_value()
+    ship_package()
     schema = f"{id_col} string, response string, scored_at timestamp"
     return df.select(id_col, text_col).mapInPandas(run, schema)
-
-
-def _ship_by_value() -> None:
-    """Pickle this package's functions and classes by value, so Python workers need not have it installed."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    package = sys.modules[__name__.split(".")[0]]
-    try:
-        cloudpickle.register_pickle_by_value(package)
-    except ValueError:
-        pass

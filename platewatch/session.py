@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -55,3 +57,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared work folder for one job output."""
     return f"{checkpoint_root(spark)}/platewatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table below the shared work folder and read it back.
+
+    This cuts lineage in a way that survives lost executors: later steps read
+    the table and never recompute what led to it.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_package() -> None:
+    """Pickle this package's functions by value, so Python workers need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
