@@ -65,7 +65,8 @@ def map_texts(df: DataFrame, text_col: str, keep: list[str], fields: str,
                     rows, *columns = columns
                     at = pa.array(rows, pa.int64())
                     kept = [c.take(at) for c in kept]
-                made = [pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)]
+                made = [c if isinstance(c, pa.Array) else pa.array(c, f.type)
+                        for c, f in zip(columns, arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays(kept + made, names=schema.names)
 
     return df.select(*keep, F.col(text_col).alias("_text_in")).mapInArrow(run, schema)

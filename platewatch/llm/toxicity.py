@@ -1,12 +1,15 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries share a common part and differ in a trained one: the
-words typical of toxic texts, and those typical of ordinary texts.  A window of
-text that compresses better with the toxic dictionary speaks for toxicity.
+Two zstandard dictionaries share a part trained on ordinary text.  One adds the
+words that are typical of toxic texts, the other as many bytes of ordinary
+words.  A window of text that compresses better with the toxic dictionary
+speaks for toxicity.
 """
 
 from __future__ import annotations
 
+import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -17,29 +20,43 @@ from pyspark.sql import functions as F
 from .common import held_out, labelled_sample, map_texts, table
 
 WINDOW = 64
-TOP = 3
+NOISE = 2  # bytes that a window may save by chance
+SMOOTHING = 400  # bytes added to a text's length, so that one hit in a short text isn't everything
 
 
-def pieces(texts: list[str], size: int) -> list[bytes]:
-    """The texts' bytes in pieces of ``size``; very short rests are of no use to the trainer."""
-    return [b[i:i + size] for b in (t.encode() for t in texts) for i in range(0, len(b), size) if len(b) - i >= 8]
-
-
-def train(texts: list[str], size: int, segment: int) -> bytes:
-    """The content of a trained dictionary; the texts' own start where there is too little to train on."""
+def trained(texts: list[str], size: int) -> bytes:
+    """A dictionary trained on the texts; the texts' own start where there is too little to train on."""
+    pieces = [b[i:i + 200] for b in (t.encode() for t in texts) for i in range(0, len(b), 200) if len(b) - i >= 8]
     try:
-        found = zstandard.train_dictionary(size, pieces(texts, 200), k=segment, d=6).as_bytes()
+        found = zstandard.train_dictionary(size, pieces, k=24, d=6).as_bytes()
     except zstandard.ZstdError:
         found = " ".join(texts).encode()
     return found[-size:]
 
 
-def typical(own: list[str], other: list[str]) -> list[str]:
-    """What is left of the texts with only those words that are much more usual in them than in the others."""
+def typical(own: list[str], other: list[str], size: int, least: float = 7.0) -> bytes:
+    """The words whose share of texts is higher in ``own`` by ``least`` standard errors, the surest last."""
     mine, theirs = (Counter(w for t in side for w in set(t.split())) for side in (own, other))
-    least = max(3, len(own) / 100)
-    usual = {w for w, n in mine.items() if n >= least and n / len(own) > 4 * (theirs[w] + 1) / (len(other) + 1)}
-    return [s for s in (" ".join(w for w in t.split() if w in usual) for t in own) if s]
+    n, m = len(own), len(other)
+    surest = {}
+    for word, k in mine.items():
+        share = (k + theirs[word]) / (n + m)
+        error = math.sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-12)
+        if k >= 3 and k / n - theirs[word] / m > least * error and k / n > 4 * (theirs[word] + 0.5) / m:
+            surest[word] = (k / n - theirs[word] / m) / error
+    found = b" "
+    for word in sorted(surest, key=lambda w: (-surest[w], w)):
+        if len(found) + len(word.encode()) < size:
+            found = b" " + word.encode() + found
+    return found
+
+
+def ordinary_words(texts: list[str], size: int) -> bytes:
+    """Words drawn at random from the texts, ``size`` bytes of them."""
+    chance, found = random.Random(0), b""
+    while len(found) < size:
+        found += b" " + chance.choice(chance.choice(texts).split() or ["-"]).encode()
+    return found[:size]
 
 
 class ToxicityModel:
@@ -48,45 +65,49 @@ class ToxicityModel:
     Without both labels in the pairs every text scores 0.
     """
 
-    def __init__(self, pairs: list[tuple[str, int]], common: int = 2048, own: int = 512):
+    def __init__(self, pairs: list[tuple[str, int]], common: int = 4096, own: int = 600):
         halves = [[(t.lower(), int(y)) for t, y in pairs[i::2]] for i in (0, 1)]
         toxic, ordinary = ([t for t, y in halves[0] if y == label] for label in (1, 0))
         self.dictionaries: list[bytes] = []
         self.threshold = self.slope = 0.0
         if not toxic or not ordinary:
             return
-        shared = train(ordinary, common, 24)
-        self.dictionaries = [shared + train(typical(a, b), own, 16) for a, b in ((toxic, ordinary), (ordinary, toxic))]
+        shared, telling = trained(ordinary, common), typical(toxic, ordinary, own)
+        self.dictionaries = [shared + telling, shared + ordinary_words(ordinary, len(telling))]
         self._calibrate(halves[1])
 
     def _calibrate(self, pairs: list[tuple[str, int]]) -> None:
         """Put score 0.5 where F1 is highest, and fit the slope around it by logistic loss."""
-        gains = self.measure()
-        x, y = np.array([gains(t) for t, _ in pairs]), np.array([label for _, label in pairs])
-        cuts = np.unique(x)
+        evidence = self.measure()
+        x, y = np.array([evidence(t) for t, _ in pairs]), np.array([label for _, label in pairs])
+        cuts = np.unique(x[x > 0])
+        if not len(cuts):
+            self.threshold, self.slope = 1.0, 10.0
+            return
         found = [2 * y[x >= c].sum() / max(1, (x >= c).sum() + y.sum()) for c in cuts]
-        best = int(np.argmax(found)) if len(cuts) else 0
-        self.threshold = float(cuts[best] - 0.5) if len(cuts) else 0.0
+        best = int(np.argmax(found))
+        self.threshold = float((cuts[best] + (cuts[best - 1] if best else 0)) / 2)
 
         def loss(slope: float) -> float:
             return float(np.logaddexp(0, np.where(y == 1, -1, 1) * slope * (x - self.threshold)).sum())
 
-        self.slope = min((0.05, 0.1, 0.2, 0.4, 0.8), key=loss)
+        self.slope = min((25.0 * 2 ** i for i in range(10)), key=loss)
 
     def measure(self):
-        """A function that gives a text's evidence: the bytes saved in its ``TOP`` most telling windows."""
+        """A function that gives a text's evidence: the bytes its windows save beyond chance, by its length."""
         setting = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_GREEDY, min_match=4, search_log=4, hash_log=12, chain_log=12, window_log=13,
+            strategy=zstandard.STRATEGY_GREEDY, min_match=5, search_log=4, hash_log=12, chain_log=12, window_log=14,
             write_checksum=False, write_content_size=False, write_dict_id=False)
         toxic, ordinary = (zstandard.ZstdCompressor(
             dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
             compression_params=setting).compress for d in self.dictionaries)
 
-        def evidence(text: str) -> int:
-            raw = text.encode("utf-8", "replace")
-            saved = sorted([len(ordinary(w)) - len(toxic(w))
-                            for w in (raw[i:i + WINDOW] for i in range(0, len(raw), WINDOW))], reverse=True)
-            return sum(s for s in saved[:TOP] if s > 0)
+        def evidence(text: str) -> float:
+            raw, saved = text.encode("utf-8", "replace"), 0
+            for start in range(0, len(raw), WINDOW):
+                window = raw[start:start + WINDOW]
+                saved += max(0, len(ordinary(window)) - len(toxic(window)) - NOISE)
+            return saved / (len(raw) + SMOOTHING)
         return evidence
 
     def scorer(self):
@@ -97,7 +118,7 @@ class ToxicityModel:
 
         def score(texts: list[str | None]) -> list[list[float]]:
             x = np.array([evidence((t or "").lower()) for t in texts], dtype=float)
-            return [(1 / (1 + np.exp(-self.slope * (x - self.threshold)))).tolist()]
+            return [(1 / (1 + np.exp(np.clip(-self.slope * (x - self.threshold), -700, 700)))).tolist()]
         return score
 
 
