@@ -40,12 +40,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int, max_char
     return list(zip(found["_text"].to_pylist(), found["label"].to_pylist(), strict=True))
 
 
-def map_texts(df: DataFrame, text_col: str, keep: list[str], fields: str,
+def map_texts(df: DataFrame, text_col: str | list[str], keep: list[str], fields: str,
               prepare: Callable[[], Callable[[list[str | None]], list]], explode: bool = False) -> DataFrame:
     """Columns ``keep`` of ``df`` beside new columns computed from the texts, batch by batch in Arrow.
 
     ``prepare`` runs once per task and returns a function from a list of texts
-    to one list per column of ``fields`` (a DDL string).  A kept column whose
+    to one list per column of ``fields`` (a DDL string); of several text columns
+    it gets one list each.  A kept column whose
     name clashes with a new one gives way to it.  With ``explode`` the function
     returns first the row number that each of its output rows belongs to.
     """
@@ -53,14 +54,15 @@ def map_texts(df: DataFrame, text_col: str, keep: list[str], fields: str,
     keep = [c for c in keep if c.lower() not in {n.lower() for n in new.names}]
     schema = StructType([df.schema[c] for c in keep] + new.fields)
     arrow = to_arrow_schema(new)
+    texts = [text_col] if isinstance(text_col, str) else text_col
     ship_package()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
             for part in slices(batch):
-                columns = compute(part.column(part.num_columns - 1).to_pylist())
                 kept = part.columns[:len(keep)]
+                columns = compute(*[c.to_pylist() for c in part.columns[len(keep):]])
                 if explode:
                     rows, *columns = columns
                     at = pa.array(rows, pa.int64())
@@ -69,7 +71,7 @@ def map_texts(df: DataFrame, text_col: str, keep: list[str], fields: str,
                         for c, f in zip(columns, arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays(kept + made, names=schema.names)
 
-    return df.select(*keep, F.col(text_col).alias("_text_in")).mapInArrow(run, schema)
+    return df.select(*keep, *[F.col(c).alias(f"_text_{i}") for i, c in enumerate(texts)]).mapInArrow(run, schema)
 
 
 def slices(batch: pa.RecordBatch, limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
