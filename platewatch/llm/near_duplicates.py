@@ -136,20 +136,29 @@ def verifier(size: int, percent: int):
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """``id`` and ``component`` (the least id reachable) for every end of the links ``a``, ``b``."""
-    edges = stored(links.select(F.col("a").alias("id"), F.col("b").alias("other"))
-                   .unionByName(links.select(F.col("b").alias("id"), F.col("a").alias("other"))), "links")
-    labels = stored(edges.groupBy("id").agg(F.least(F.first("id"), F.min("other")).alias("component")), "labels")
-    while True:
-        seen = (edges.join(labels.withColumnRenamed("id", "other"), "other").groupBy("id")
-                .agg(F.min("component").alias("near")).join(labels, "id")
-                .select("id", F.col("component").alias("before"), F.least("near", "component").alias("via")))
-        # The component of a component is a shortcut through the graph.
-        jump = labels.select(F.col("id").alias("via"), F.col("component").alias("far"))
-        after = stored(seen.join(jump, "via").select("id", "before", F.least("via", "far").alias("component")), "labels")
-        labels = after.select("id", "component")
-        if after.where("component != before").isEmpty():
-            return labels
+    """``id`` and ``component`` (the least id reachable) for every end of the links ``a``, ``b``.
+
+    In each round every node joins the neighbour (or itself) that comes first in
+    a random order, and the links between joined nodes disappear.
+    """
+    both = F.array(*[F.struct(F.col(x).alias("id"), F.col(y).alias("other")) for x, y in ("ab", "ba")])
+    edges = stored(links.select(F.inline(both)), "links")
+    names, turn = None, 0
+    while names is None or not edges.isEmpty():
+        turn += 1
+        rank = [F.struct(F.xxhash64(c, F.lit(turn)).alias("rank"), F.col(c).alias("id")) for c in ("id", "other")]
+        joined = stored(edges.groupBy("id").agg(F.least(F.min(rank[0]), F.min(rank[1])).alias("first"))
+                        .select("id", F.col("first.id").alias("into")), "joined")
+        if names is None:
+            names = joined.withColumnRenamed("into", "root")
+        else:
+            names = stored(names.join(joined.select(F.col("id").alias("root"), "into"), "root", "left")
+                           .select("id", F.coalesce("into", "root").alias("root")), "roots")
+        edges = stored(edges.join(joined, "id").select("other", F.col("into").alias("id"))
+                       .join(joined.select(F.col("id").alias("other"), F.col("into").alias("far")), "other")
+                       .where("id != far").select("id", F.col("far").alias("other")).distinct(), "links")
+    least = names.groupBy("root").agg(F.min("id").alias("component"))
+    return names.join(least, "root").select("id", "component")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
