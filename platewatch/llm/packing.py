@@ -8,6 +8,7 @@ Equal lengths form a bucket, from which batches are drawn.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -18,32 +19,47 @@ from pyspark.sql import functions as F
 from .common import map_texts, table
 
 END = 1
+LONE_MARK = re.compile(rb"(?<=[a-z])([.,]) ")
 
 
 class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that never join characters across a space.
+    """Token ids of whole texts, for tokenizers that ignore case and white space.
 
     Words are remembered, up to ``cache`` of them, which saves most of the work.
+    New words are encoded in one go, parted by a special token.
     """
 
-    def __init__(self, path: str, cache: int = 400_000):
+    def __init__(self, path: str, parting: str = "<|endoftext|>", cache: int = 400_000):
         from tokenizers import Tokenizer
         with open(path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
+        self.parting, self.parting_id = parting, self.tokenizer.token_to_id(parting)
         self.cache = cache
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
+        if "<|" in text:  # may hold special tokens, which case and neighbours matter to
+            return self.encode(text).tobytes()
+        # A full stop or comma between a letter and a space is a token of its own.
+        plain = LONE_MARK.sub(rb" \1 ", text.encode("utf-8", "replace").lower().replace(b"\n", b" "))
+        words = plain.split(b" ")
         if len(self.known) > self.cache:
             self.known.clear()
         found = []
         for start in range(0, len(words), self.cache):
             part = words[start:start + self.cache]
             new = list(set(part).difference(self.known))
-            for word, ids in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(ids.ids, "<u4").tobytes()
+            if new:
+                ids = self.encode(self.parting.join([w.decode() for w in new]))
+                ends = [*np.flatnonzero(ids == self.parting_id).tolist(), len(ids)]
+                raw, first = ids.tobytes(), 0
+                for word, end in zip(new, ends, strict=True):
+                    self.known[word] = raw[4 * first:4 * end]
+                    first = end + 1
             found += map(self.known.__getitem__, part)
         return b"".join(found)
 
