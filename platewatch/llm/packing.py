@@ -26,7 +26,7 @@ class WordTokenizer:
     """Token ids of whole texts, for tokenizers that ignore case and white space.
 
     Words are remembered, up to ``cache`` of them, which saves most of the work.
-    New words are encoded in one go, parted by a special token.
+    New words are encoded in one go.
     """
 
     def __init__(self, path: str, parting: str = "<|endoftext|>", cache: int = 400_000):
@@ -34,12 +34,34 @@ class WordTokenizer:
         with open(path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
         self.parting, self.parting_id = parting, self.tokenizer.token_to_id(parting)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.cache = cache
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _keep(self, words: list[bytes], ids: np.ndarray, ends: list[int], gap: int) -> None:
+        raw, first = ids.tobytes(), 0
+        for word, end in zip(words, ends, strict=True):
+            self.known[word] = raw[4 * first:4 * end]
+            first = end + gap
+
+    def _learn(self, words: list[bytes]) -> None:
+        ids = self.encode(self.parting.join([w.decode() for w in words]))
+        self._keep(words, ids, [*np.flatnonzero(ids == self.parting_id).tolist(), len(ids)], 1)
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """Words of letters alone have one word end each, so a space parts them well enough."""
+        ids = self.encode(b" ".join(words).decode())
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(words):
+            self._keep(words, ids, ends.tolist(), 0)
+        else:  # some letter turns into several characters in lower case
+            self._learn(words)
+
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         if "<|" in text:  # may hold special tokens, which case and neighbours matter to
@@ -53,13 +75,10 @@ class WordTokenizer:
         for start in range(0, len(words), self.cache):
             part = words[start:start + self.cache]
             new = list(set(part).difference(self.known))
-            if new:
-                ids = self.encode(self.parting.join([w.decode() for w in new]))
-                ends = [*np.flatnonzero(ids == self.parting_id).tolist(), len(ids)]
-                raw, first = ids.tobytes(), 0
-                for word, end in zip(new, ends, strict=True):
-                    self.known[word] = raw[4 * first:4 * end]
-                    first = end + 1
+            letters = [w for w in new if w.decode().isalpha()]
+            for words_of, learn in ((letters, self._learn_letters), (list(set(new).difference(letters)), self._learn)):
+                if words_of:
+                    learn(words_of)
             found += map(self.known.__getitem__, part)
         return b"".join(found)
 

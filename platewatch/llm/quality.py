@@ -38,7 +38,7 @@ def subwords(words: list[str], slots: int) -> list[tuple[np.ndarray, np.ndarray]
 class QualityModel:
     """Learned from ``(text, label)`` pairs, label 0 or 1.  With one label or none, every score is that label or 0.5."""
 
-    def __init__(self, pairs: list[tuple[str, int]], slots: int = 1 << 16, size: int = 8, epochs: int = 8,
+    def __init__(self, pairs: list[tuple[str, int]], slots: int = 1 << 16, size: int = 8, steps: int = 2000,
                  rate: float = 0.5, batch: int = 16):
         rng = np.random.default_rng(0)
         self.vectors = rng.normal(0, 0.1, (slots, size)).astype(np.float32)
@@ -55,12 +55,10 @@ class QualityModel:
             found, times = np.unique(np.concatenate(every), return_counts=True)
             bags.append((found, (times / max(1, times.sum())).astype(np.float32)))
         balance = len(labels) / (2 * np.bincount(labels, minlength=2))
-        for epoch in range(epochs):
-            step = rate * (1 - epoch / epochs)
-            order = rng.permutation(len(bags))
-            for start in range(0, len(order), batch):
-                self._learn([bags[i] for i in order[start:start + batch]], labels[order[start:start + batch]],
-                            balance, step)
+        order = np.concatenate([rng.permutation(len(bags)) for _ in range(steps * batch // len(bags) + 1)])
+        for turn in range(steps):
+            chosen = order[turn * batch:(turn + 1) * batch]
+            self._learn([bags[i] for i in chosen], labels[chosen], balance, rate * (1 - turn / steps))
 
     def _learn(self, bags: list, labels: np.ndarray, balance: np.ndarray, step: float) -> None:
         means = np.stack([np.append(share @ self.vectors[at], 1.0) for at, share in bags])
