@@ -44,6 +44,25 @@ def top_per_group(df: DataFrame, key: str, k: int = 10, useful: str = "useful",
     return ranked.dropDuplicates([key, rid])
 
 
+def most_useful(reviews: DataFrame, k: int = 10, min_useful: int = 0) -> DataFrame:
+    """Raw reviews cut to the k most useful of each business before any join.
+
+    Only texts with more than ``min_useful`` votes count.  Every partition drops
+    what can't be in the top k, so a business with a large share of all reviews
+    sends few texts through the shuffle.
+    """
+    rated = reviews.withColumn("_useful", F.col("votes")["useful"])
+    rated = rated.where(F.col("text").isNotNull() & (F.col("_useful") > min_useful))
+    return top_per_group(rated, "business_id", k, "_useful").drop("_useful", "rank")
+
+
+def first_reviews(reviews: DataFrame, n: int = 2, min_useful: int = 0) -> DataFrame:
+    """Raw useful reviews cut to the n smallest review ids of each business before any join."""
+    smallest = Window.partitionBy("business_id").orderBy("review_id")
+    return (reviews.where(F.col("text").isNotNull() & (F.col("votes")["useful"] > min_useful))
+            .withColumn("_r", F.dense_rank().over(smallest)).where(F.col("_r") <= n).drop("_r"))
+
+
 def first_two(df: DataFrame, key: str, rid: str, text: str) -> DataFrame:
     """For each key, the texts of its two smallest distinct review ids as (rev1, rev2); fewer gives no row."""
     w = Window.partitionBy(key).orderBy(F.col(rid).asc())

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.linkage import one_to_one
-from ..operators.reviews import JOINED_COLUMNS, attach_reviews, first_two, flatten_reviews, top_per_group, with_rev_id
+from ..operators.reviews import (
+    JOINED_COLUMNS,
+    attach_reviews,
+    first_reviews,
+    first_two,
+    flatten_reviews,
+    most_useful,
+    top_per_group,
+    with_rev_id,
+)
 from ..session import work_path
 from ..sources.readers import read_table
 from ..sources.writers import write_csv_shards, write_parquet
@@ -31,10 +40,13 @@ def dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews").dropDuplicates(["review_id"])
 
 
-def linked_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews of linked businesses with their permit's name, rate and bands."""
+def linked_reviews(spark: SparkSession, data_dir: str, choose=lambda reviews: reviews) -> DataFrame:
+    """Reviews of linked businesses with their permit's name, rate and bands.
+
+    ``choose`` may cut the raw reviews before they are joined.
+    """
     links = one_to_one(read_table(spark, data_dir, "verified_pairs"))
-    return attach_reviews(links, clean_table(spark, data_dir), read_table(spark, data_dir, "reviews"))
+    return attach_reviews(links, clean_table(spark, data_dir), choose(read_table(spark, data_dir, "reviews")))
 
 
 def qualifying(joined: DataFrame, min_useful: int = FIRST_CITY_MIN_USEFUL) -> DataFrame:
@@ -47,25 +59,20 @@ def top_reviews(joined: DataFrame, k: int = TOP_K) -> DataFrame:
     return with_rev_id(top_per_group(qualifying(joined), "yelp_id", k)).select(*TOP_COLUMNS)
 
 
-def select_top_reviews(spark: SparkSession, data_dir: str, out_path: str) -> tuple[DataFrame, dict]:
-    """Write the first city's top reviews for scoring; report rows before and after selection."""
-    obs = Observation()
-    joined = linked_reviews(spark, data_dir)
-    counted = qualifying(joined).observe(obs, F.count(F.lit(1)).alias("rows"))
-    selected = with_rev_id(top_per_group(counted, "yelp_id", TOP_K)).select(*TOP_COLUMNS)
-    rows = write_parquet(selected, out_path)
-    return spark.read.parquet(out_path), {"before_selection": int(obs.get["rows"]), "selected": rows}
+def select_top_reviews(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the first city's top reviews for scoring and read them back."""
+    write_parquet(top_reviews(linked_reviews(spark, data_dir, most_useful)), out_path)
+    return spark.read.parquet(out_path)
 
 
 def top_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return select_top_reviews(spark, data_dir, work_path(spark, "top_reviews"))[0]
+    return select_top_reviews(spark, data_dir, work_path(spark, "top_reviews"))
 
 
 def second_city_top(reviews: DataFrame, rates: DataFrame, k: int = TOP_K,
                     min_useful: int = SECOND_CITY_MIN_USEFUL) -> DataFrame:
     """The k most useful complete reviews of each business with a supplied second-city rate."""
-    complete = reviews.dropna(how="any").withColumn("useful", F.col("votes")["useful"]) \
-        .where(F.col("useful") > min_useful)
+    complete = most_useful(reviews.dropna(how="any"), k, min_useful).withColumn("useful", F.col("votes")["useful"])
     joined = complete.join(rates.withColumnRenamed("yid", "business_id"), "business_id") \
         .withColumnRenamed("business_id", "yid").withColumnRenamed("text", "review_text")
     return with_rev_id(top_per_group(joined, "yid", k)).select(*SECOND_TOP_COLUMNS)
@@ -85,12 +92,12 @@ def review_pairs(joined: DataFrame) -> DataFrame:
 
 
 def review_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_pairs(linked_reviews(spark, data_dir))
+    return review_pairs(linked_reviews(spark, data_dir, first_reviews))
 
 
 def labelling_tasks(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, dict]:
     """Review pairs written as three comma-separated and three semicolon-separated headerless shards."""
-    write_parquet(review_pairs(linked_reviews(spark, data_dir)), f"{out_dir}/pairs")
+    write_parquet(review_pairs(linked_reviews(spark, data_dir, first_reviews)), f"{out_dir}/pairs")
     pairs = spark.read.parquet(f"{out_dir}/pairs")
     counts = {"comma": write_csv_shards(pairs, f"{out_dir}/comma", 3, ","),
               "semicolon": write_csv_shards(pairs, f"{out_dir}/semicolon", 3, ";")}

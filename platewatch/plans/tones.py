@@ -15,6 +15,7 @@ from ..sources.readers import read_table
 from ..sources.schemas import schema_of
 from ..sources.versioned import BucketedTable, fingerprint
 from ..sources.writers import write_parquet
+from ..operators.reviews import most_useful
 from .reviews import linked_reviews, second_city_top, select_top_reviews, top_reviews
 
 FIRST_CITY_CARRY = ("yelp_id", "name", "vio_per_year", "four_scale_stars", "five_scale_stars")
@@ -77,7 +78,7 @@ def profiles_from_responses(top: DataFrame, responses: DataFrame, key: str, carr
 
 def lv_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """First-city job: write the top reviews, score them by their responses, write the profiles."""
-    top, _ = select_top_reviews(spark, data_dir, f"{out_dir}/top_reviews")
+    top = select_top_reviews(spark, data_dir, f"{out_dir}/top_reviews")
     profiles = profiles_from_responses(top, read_table(spark, data_dir, "tone_responses"), "lv_id", FIRST_CITY_CARRY)
     write_parquet(profiles, f"{out_dir}/profiles")
     return spark.read.parquet(f"{out_dir}/profiles")
@@ -89,7 +90,7 @@ def lv_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lv_profiles_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-city profiles as a lazy plan, for jobs that build on them."""
-    top = top_reviews(linked_reviews(spark, data_dir))
+    top = top_reviews(linked_reviews(spark, data_dir, most_useful))
     return profiles_from_responses(top, read_table(spark, data_dir, "tone_responses"), "lv_id", FIRST_CITY_CARRY)
 
 
@@ -111,7 +112,7 @@ def second_city_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-city profiles scored by the local lexicon scorer, all inside the cluster."""
-    top = top_reviews(linked_reviews(spark, data_dir))
+    top = top_reviews(linked_reviews(spark, data_dir, most_useful))
     scored = lexicon_scores(top.select("review_id", "review_text").dropDuplicates(["review_id"]),
                             read_table(spark, data_dir, "tone_lexicon"), text="review_text")
     scored = scored.where(F.size("tones") > 0).select(
@@ -156,7 +157,7 @@ def external_scoring(spark: SparkSession, data_dir: str, scorer_factory=None, pa
 
         def scorer_factory():
             return LexiconToneService(table)
-    top = top_reviews(linked_reviews(spark, data_dir)).select("review_id", "review_text")
+    top = top_reviews(linked_reviews(spark, data_dir, most_useful)).select("review_id", "review_text")
     answers = enrich_text(top.repartition(spark.sparkContext.defaultParallelism), "review_id", "review_text",
                           scorer_factory, pause_s)
     out = work_path(spark, "external_tone_responses")

@@ -37,12 +37,14 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True, sep: str = ",") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True, sep: str = ",",
+             multi_line: bool = True) -> DataFrame:
     """CSV with a header. A declared schema is preferred; without one types are inferred.
 
-    Quoted fields may span lines (street addresses carry newlines), so records are parsed multi-line.
+    Quoted fields may span lines (street addresses carry newlines), so records are parsed multi-line
+    by default.  Turn ``multi_line`` off for files without them: Spark can then split each file between tasks.
     """
-    reader = spark.read.option("header", header).option("sep", sep).option("multiLine", True)
+    reader = spark.read.option("header", header).option("sep", sep).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -80,13 +80,17 @@ class BucketedTable(VersionedTable):
     Each version writes the rewritten buckets under ``v=<n>/data/bucket=<b>``
     and a manifest of where every bucket currently lives, so a small delivery
     against a large history rewrites a few buckets instead of the whole table.
-    The manifest has one row per bucket (at most ``buckets`` rows).
+    The manifest has one row per bucket (at most ``buckets`` rows) and holds the
+    number of buckets, so an existing table keeps the number it was made with.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
         super().__init__(spark, root)
         self.key = key
         self.buckets = buckets
+        if (version := self.current_version()) is not None:
+            stored = self.spark.read.parquet(f"{self.root}/v={version:08d}/manifest").first()
+            self.buckets = stored["buckets"] if stored else buckets
 
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
@@ -128,7 +132,8 @@ class BucketedTable(VersionedTable):
         (combine(rows).withColumn("bucket", self.bucket_of()).repartition("bucket")
          .write.mode("errorifexists").partitionBy("bucket").parquet(f"{base}/data"))
         manifest.update({b: f"{base}/data/bucket={b}" for b in touched})
-        self.spark.createDataFrame(sorted(manifest.items()), "bucket int, path string").repartition(1) \
+        places = [(bucket, path, self.buckets) for bucket, path in sorted(manifest.items())]
+        self.spark.createDataFrame(places, "bucket int, path string, buckets int").repartition(1) \
             .write.mode("errorifexists").parquet(f"{base}/manifest")
         ledger = sorted(self.applied() | {delivery_id})
         self.spark.createDataFrame([(d,) for d in ledger], "delivery_id string").repartition(1) \

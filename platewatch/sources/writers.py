@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from .schemas import REPORT_SCHEMA
 
+#: Texts keep the white space at their ends.
+EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+EMPTY = "\x00empty"
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """Write ``df`` as Parquet (``mode`` 'errorifexists' or 'overwrite'); return the row count.
@@ -28,7 +32,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",",
     """Write ``df`` as one headerless CSV file in the folder ``path``; return the row count."""
     obs = Observation()
     (df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(1)
-       .write.mode(mode).option("header", header).option("sep", sep).csv(path))
+       .write.mode(mode).options(header=header, sep=sep, **EXACT).csv(path))
     return int(obs.get["rows"])
 
 
@@ -36,7 +40,7 @@ def write_csv_shards(df: DataFrame, path: str, n: int = 3, sep: str = ",", mode:
     """Write ``df`` as ``n`` headerless CSV shards for annotators; return the row count."""
     obs = Observation()
     (df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(n)
-       .write.mode(mode).option("header", False).option("sep", sep).csv(path))
+       .write.mode(mode).options(header=False, sep=sep, **EXACT).csv(path))
     return int(obs.get["rows"])
 
 
@@ -52,8 +56,10 @@ def load_report(spark: SparkSession, csv_path: str, table_path: str, mode: str =
     """Load a headerless four-column report CSV into the serving table at ``table_path``.
 
     Columns are taken by position (name, yelp_star, violations, risk).  ``mode``
-    is 'append' (the default) or 'overwrite'.  Returns the serving table.
+    is 'append' (the default) or 'overwrite'.  Returns the serving table.  Names
+    may hold line breaks; a quoted empty name stays empty, a missing one is null.
     """
-    report = spark.read.schema(REPORT_SCHEMA).option("header", False).csv(csv_path)
+    report = spark.read.schema(REPORT_SCHEMA).options(header=False, multiLine=True, emptyValue=EMPTY, **EXACT).csv(csv_path)
+    report = report.replace(EMPTY, "")
     report.write.mode(mode).parquet(table_path)
     return spark.read.schema(REPORT_SCHEMA).parquet(table_path)

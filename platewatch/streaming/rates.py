@@ -9,7 +9,7 @@ from ..operators.rates import RATE_COLUMNS, inspection_summary, with_rates
 from ..plans.inspections import RATE_SCHEMA
 from ..session import work_path
 from ..sources.versioned import BucketedTable
-from .common import bucketed_sink, run_available, stream_source
+from .common import bucketed_sink, run_available, stream_source, table_files
 
 
 def _batch_rates(batch: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def stream_rates(spark: SparkSession, folder: str, target_root: str, checkpoint:
     """
     src = stream_source(spark, folder, "inspections", glob, max_files_per_trigger)
     rows = src.select("RESTAURANT_PERMIT", "DATE")
-    sink = bucketed_sink(target_root, "permit", _add_rates, RATE_SCHEMA, prepare=_batch_rates)
+    sink = bucketed_sink(target_root, checkpoint, "permit", _add_rates, RATE_SCHEMA, prepare=_batch_rates)
     run_available(rows, sink, checkpoint, output_mode="append")
     return BucketedTable(spark, target_root, "permit").read(RATE_SCHEMA)
 
@@ -43,4 +43,5 @@ def stream_rates(spark: SparkSession, folder: str, target_root: str, checkpoint:
 def streaming_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the inspection table of ``data_dir`` into a fresh rate table."""
     root = work_path(spark, "streaming_rates")
-    return stream_rates(spark, data_dir, f"{root}/table", f"{root}/checkpoint", glob="inspections.parquet")
+    folder, glob = table_files(spark, data_dir, "inspections")
+    return stream_rates(spark, folder, f"{root}/table", f"{root}/checkpoint", glob=glob)

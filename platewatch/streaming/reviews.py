@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.reviews import top_per_group
 from ..session import work_path
 from ..sources.versioned import BucketedTable
-from .common import bucketed_sink, run_available, stream_source
+from .common import bucketed_sink, run_available, stream_source, table_files
 
 TOP_SCHEMA = "business_id string, rank int, review_id string, useful bigint, text string"
 COUNT_SCHEMA = ("business_id string, reviews bigint, useful_reviews bigint, useful_votes bigint, "
@@ -38,14 +38,15 @@ def stream_top_reviews(spark: SparkSession, folder: str, target_root: str, check
     src = stream_source(spark, folder, "reviews", glob, max_files_per_trigger)
     rows = (src.select("business_id", "review_id", F.col("votes")["useful"].alias("useful"), "text")
             .where(F.col("text").isNotNull() & (F.col("useful") > 0)))
-    sink = bucketed_sink(target_root, "business_id", _rerank(k), TOP_SCHEMA, prepare=_unranked)
+    sink = bucketed_sink(target_root, checkpoint, "business_id", _rerank(k), TOP_SCHEMA, prepare=_unranked)
     run_available(rows, sink, checkpoint, output_mode="append")
     return BucketedTable(spark, target_root, "business_id").read(TOP_SCHEMA)
 
 
 def streaming_top_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "streaming_top_reviews")
-    return stream_top_reviews(spark, data_dir, f"{root}/table", f"{root}/checkpoint", glob="reviews.parquet")
+    folder, glob = table_files(spark, data_dir, "reviews")
+    return stream_top_reviews(spark, folder, f"{root}/table", f"{root}/checkpoint", glob=glob)
 
 
 def _batch_counts(batch: DataFrame) -> DataFrame:
@@ -75,11 +76,12 @@ def stream_review_counts(spark: SparkSession, folder: str, target_root: str, che
     src = stream_source(spark, folder, "reviews", glob, max_files_per_trigger)
     first_seen = (src.dropDuplicates(["review_id"])
                   .select("business_id", "review_id", "date", F.col("votes")["useful"].alias("useful")))
-    sink = bucketed_sink(target_root, "business_id", _add_counts, COUNT_SCHEMA, prepare=_batch_counts)
+    sink = bucketed_sink(target_root, checkpoint, "business_id", _add_counts, COUNT_SCHEMA, prepare=_batch_counts)
     run_available(first_seen, sink, checkpoint, output_mode="append")
     return BucketedTable(spark, target_root, "business_id").read(COUNT_SCHEMA)
 
 
 def streaming_review_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "streaming_review_counts")
-    return stream_review_counts(spark, data_dir, f"{root}/table", f"{root}/checkpoint", glob="reviews.parquet")
+    folder, glob = table_files(spark, data_dir, "reviews")
+    return stream_review_counts(spark, folder, f"{root}/table", f"{root}/checkpoint", glob=glob)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.reviews import most_useful
 from ..operators.tones import latest_responses, parsed_scores, tone_profiles
 from ..plans.reviews import linked_reviews, top_reviews
 from ..session import work_path
 from ..sources.schemas import schema_of
 from ..sources.versioned import BucketedTable, VersionedTable
 from ..sources.writers import write_parquet
-from .common import run_available, stream_source
+from .common import batch_tag, run_available, stream_source, table_files
 
 PROFILE_SCHEMA = ("lv_id string, avg_anger double, avg_disgust double, avg_fear double, avg_joy double, "
                   "avg_sadness double, avg_agree double, avg_emotion double, reviews_scored bigint")
@@ -31,7 +32,7 @@ def stream_tone_profiles(spark: SparkSession, folder: str, top: DataFrame, root:
     review_ids = top.select("review_id", "lv_id")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_tag(spark, f"{root}/checkpoint", batch_id)
         resp_table = BucketedTable(spark, responses_root, "review_id")
         prof_table = VersionedTable(spark, profiles_root)
         relevant = batch.join(review_ids.select("review_id"), "review_id", "left_semi").persist()
@@ -59,8 +60,9 @@ def stream_tone_profiles(spark: SparkSession, folder: str, top: DataFrame, root:
 def streaming_tone_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the response table of ``data_dir`` against the first city's static top reviews."""
     root = work_path(spark, "streaming_tone_profiles")
-    write_parquet(top_reviews(linked_reviews(spark, data_dir)).select("review_id", "lv_id"), f"{root}/top")
+    write_parquet(top_reviews(linked_reviews(spark, data_dir, most_useful)).select("review_id", "lv_id"), f"{root}/top")
     top = spark.read.parquet(f"{root}/top")
-    return stream_tone_profiles(spark, data_dir, top, root, glob="tone_responses.parquet")
+    folder, glob = table_files(spark, data_dir, "tone_responses")
+    return stream_tone_profiles(spark, folder, top, root, glob=glob)
 
 

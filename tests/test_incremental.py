@@ -120,3 +120,29 @@ def test_tone_profile_stream_equals_batch(spark, odd, scratch):
     expected = profiles_from_responses(top, raw, "lv_id", ()).select(*got.columns)
     norm = lambda df: sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
     assert norm(got) == norm(expected)
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd, scratch):
+    from platewatch.streaming.rates import streaming_rates_job
+    from platewatch.streaming.reviews import streaming_top_reviews_job
+    for name in ("inspections", "reviews"):
+        read_table(spark, odd, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert rows(streaming_rates_job(spark, scratch)) == rows(inspection_rates(read_table(spark, odd, "inspections")))
+    assert rows(streaming_top_reviews_job(spark, scratch)) == rows(streaming_top_reviews_job(spark, odd))
+
+
+def test_a_new_checkpoint_loses_no_batches(spark, odd, scratch):
+    raw = read_table(spark, odd, "inspections")
+    a, b, c = split3(raw)
+    a.write.parquet(f"{scratch}/first")
+    b.unionByName(c).write.parquet(f"{scratch}/second")
+    stream_rates(spark, f"{scratch}/first", f"{scratch}/rates", f"{scratch}/checkpoint-1")
+    got = stream_rates(spark, f"{scratch}/second", f"{scratch}/rates", f"{scratch}/checkpoint-2")
+    assert rows(got) == rows(inspection_rates(raw))
+
+
+def test_a_table_keeps_its_number_of_buckets(spark, odd, scratch):
+    raw = read_table(spark, odd, "inspections")
+    merge_inspections(spark, scratch, raw, "first", buckets=4)
+    assert rows(merge_inspections(spark, scratch, raw, "again", buckets=9)) == rows(
+        latest_per_key(raw, "SERIAL_NUMBER", F.col("RECORD_UPDATED")))

@@ -18,6 +18,19 @@ def test_report_round_trip_and_append(spark, scratch):
     assert load_report(spark, f"{scratch}/csv", f"{scratch}/table", mode="overwrite").count() == 2
 
 
+def test_csv_keeps_every_character(spark, scratch):
+    # Made-up names that a careless export would change.
+    names = [" Cafe ", "", None, "Two\nlines", "a;b, c", "\ttab"]
+    report = spark.createDataFrame([(n, 1.0, 2.0, "Low") for n in names],
+                                   "name string, score double, vio_per_year double, risk string")
+    write_csv(report, f"{scratch}/csv")
+    back = [r[0] for r in load_report(spark, f"{scratch}/csv", f"{scratch}/table").collect()]
+    assert sorted(back, key=str) == sorted(names, key=str)
+    tasks = spark.createDataFrame([(" outer ", "b ")], "rev1 string, rev2 string")
+    write_csv_shards(tasks, f"{scratch}/shards")
+    assert tuple(spark.read.csv(f"{scratch}/shards").first()) == (" outer ", "b ")
+
+
 def test_lines_and_shards(spark, scratch, small):
     pairs = reviews.review_pairs_job(spark, small)
     n = pairs.count()
