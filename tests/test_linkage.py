@@ -1,5 +1,6 @@
 """Edit-distance matching: small cases with known answers and a brute-force check on real tables."""
 
+from platewatch.sources.readers import read_table
 from platewatch.operators.linkage import nearest_matches, one_to_one, unique_right_links
 from platewatch.plans import linking
 
@@ -99,3 +100,16 @@ def test_blocked_agreement_counts(spark, small):
     assert row["blocked_pairs"] == linking.blocked_nearest(left, right).count()
     assert row["shared_pairs"] <= min(row["nearest_pairs"], row["blocked_pairs"])
     assert abs(row["kept_share"] - row["shared_pairs"] / row["nearest_pairs"]) < 1e-12
+
+
+def test_conflicts_and_kept_links_make_up_all_pairs(spark, odd):
+    from collections import Counter
+
+    from platewatch.plans.linking import link_conflicts_job, one_to_one_job
+    pairs = [tuple(r) for r in read_table(spark, odd, "verified_pairs").select("lv_id", "yelp_id").collect()]
+    kept = {(r.lv_id, r.yelp_id) for r in one_to_one_job(spark, odd).collect()}
+    permits, businesses, both = Counter(p for p, _ in pairs), Counter(b for _, b in pairs), Counter(pairs)
+    want = {(p, b, permits[p], businesses[b], both[p, b], "permit" if permits[p] > 1 else "business")
+            for p, b in set(pairs) - kept}
+    found = [tuple(r) for r in link_conflicts_job(spark, odd).collect()]
+    assert want and set(found) == want and len(found) == len(want)
