@@ -23,6 +23,7 @@ BANDS, ROWS = 40, 5  # at a similarity of 0.8 a pair shares no band with a chanc
 SHIFT = np.uint32(0x9E3779B1)
 SMALL_BUCKET = 16
 BLOCK = 1 << 16
+TILE_TEXTS, TILE_SHINGLES = 1024, 1 << 20  # what a chunk of a large bucket holds, about
 
 
 class WordHashes(dict):
@@ -95,16 +96,21 @@ def sketcher(size: int):
     return sketch
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """``id``, ``n_shingles``, ``bucket`` and the bucket's ``size`` for every bucket of two or more classes."""
+    memberships = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    sizes = memberships.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return memberships.join(sizes, "bucket")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
     """Distinct pairs ``a``, ``b`` of classes that share a bucket; their number grows with the classes.
 
     A bucket of up to ``SMALL_BUCKET`` classes gives all its pairs.  In a larger
     one every class meets the bucket's centre (the class that most others
     share buckets with) and a few others, which differ from bucket to bucket.
+    That joins most of a large group; ``remaining_links`` settles the other pairs.
     """
-    memberships = classes.select("id", F.explode("bands").alias("bucket"))
-    sizes = memberships.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(memberships.join(sizes, "bucket"), "shared-buckets")
     weight = shared.groupBy("id").agg(F.sum("size").alias("weight"))
     large = shared.where(F.col("size") > SMALL_BUCKET)
     centres = (large.join(weight, "id").groupBy("bucket")
@@ -119,6 +125,110 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
+def merged_buckets(members: DataFrame) -> DataFrame:
+    """``members`` with buckets that overlap made one wherever that takes fewer comparisons than each on its own."""
+    firsts = members.groupBy("bucket").agg(F.min("id").alias("id"), F.count("*").alias("texts"))
+    areas = stored(connected(members.select("bucket", F.col("id").alias("a"))
+                             .join(firsts.select("bucket", F.col("id").alias("b")), "bucket").where("a != b")
+                             .select("a", "b")).withColumnRenamed("component", "area"), "areas")
+    placed = firsts.join(areas, "id").select("bucket", "area", "texts")
+    merged = (areas.groupBy("area").agg(F.count("*").alias("all"))
+              .join(placed.groupBy("area").agg(F.sum(F.col("texts") * F.col("texts")).alias("apart")), "area")
+              .where(F.col("all") * F.col("all") <= F.col("apart")).select("area", F.col("area").alias("merged")))
+    return (members.join(placed.join(merged, "area", "left").select("bucket", "merged"), "bucket")
+            .withColumn("bucket", F.coalesce("merged", "bucket")).drop("merged").distinct())
+
+
+def tiles(members: DataFrame) -> DataFrame:
+    """``tile``, ``side``, ``id`` and ``component``: any two members of a bucket from different components meet in a tile.
+
+    A bucket is cut into chunks of bounded size, and every two chunks make a
+    tile.  A component that fills more than one chunk has chunks of its own,
+    which need not meet.  Side 2 stands for both sides.
+    """
+    load = F.greatest(F.count("*") / TILE_TEXTS, F.sum("n_shingles") / TILE_SHINGLES)
+    components = members.groupBy("bucket", "component").agg(load.alias("load"))
+    rest = components.groupBy("bucket").agg(F.sum(F.when(F.col("load") <= 1, F.col("load")).otherwise(0)).alias("rest"))
+    own = F.col("load") > 1
+    slot = F.when(own, F.pmod(F.xxhash64("id"), F.ceil("load"))).otherwise(
+        F.pmod(F.xxhash64("component"), F.greatest(F.ceil("rest"), F.lit(1))))
+    chunk = F.struct(own.alias("own"), F.when(own, F.col("component")).otherwise(0).alias("of"), slot.alias("slot"))
+    dealt = stored(members.join(components, ["bucket", "component"]).join(rest, "bucket")
+                   .select("bucket", "id", "component", chunk.alias("chunk")), "chunks")
+    chunks = dealt.select("bucket", "chunk").distinct()
+    met = (chunks.join(chunks.withColumnRenamed("chunk", "other"), "bucket")
+           .where("chunk <= other and not (chunk.own and other.own and chunk.of = other.of)")
+           .withColumn("tile", F.xxhash64("bucket", "chunk", "other")))
+    sides = F.when(F.col("chunk") == F.col("other"), F.array(F.struct("chunk", F.lit(2).alias("side")))).otherwise(
+        F.array(F.struct("chunk", F.lit(0).alias("side")), F.struct(F.col("other").alias("chunk"), F.lit(1).alias("side"))))
+    return (dealt.join(met.select("bucket", "tile", F.inline(sides)), ["bucket", "chunk"])
+            .select("tile", "side", "id", "component"))
+
+
+def tile_links(percent: int):
+    """A function from a tile to links that join all components with similar texts on its two sides."""
+    def compare(tile: pa.Table) -> pa.Table:
+        side, component = tile["side"].to_numpy(), tile["component"].to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        rows = np.repeat(np.arange(len(sets)), sizes)
+        _, columns, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # Shingles of one text only add nothing, and a text made up mostly of them resembles no other.
+        likely = 100 * np.bincount(rows, times[columns] > 1, len(sets)) >= percent * sizes
+        used = (times[columns] > 1) & likely[rows]
+        rows, columns = rows[used], np.unique(columns[used], return_inverse=True)[1]
+        order = np.argsort(columns, kind="stable")
+        rows, columns = rows[order], columns[order]
+        first, second = np.flatnonzero(likely & (side != 1)), np.flatnonzero(likely & (side != 0))
+        common = np.zeros((len(first), len(second)))
+        for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
+            low, high = np.searchsorted(columns, (start, start + 4096))
+            holds = np.zeros((len(sets), 4096), np.float32)
+            holds[rows[low:high], columns[low:high] - start] = 1
+            common += holds[first] @ holds[second].T
+        either = sizes[first][:, None] + sizes[second] - common
+        x, y = np.nonzero((100 * common >= percent * either) & (component[first][:, None] != component[second]))
+        root: dict[int, int] = {}
+
+        def top(c: int) -> int:
+            while root.setdefault(c, c) != c:
+                root[c] = c = root[root[c]]
+            return c
+
+        links = []
+        for a, b in zip(component[first[x]].tolist(), component[second[y]].tolist(), strict=True):
+            if top(a) != top(b):
+                root[top(a)] = top(b)
+                links.append((a, b))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return compare
+
+
+def remaining_links(shared: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame | None:
+    """Links ``a``, ``b`` between components of ``groups`` that have similar texts in one large bucket.
+
+    Buckets whose texts are all in one component are settled.  In the others
+    every two texts of different components are compared.
+    """
+    members = (shared.where(F.col("size") > SMALL_BUCKET).join(groups, "id", "left")
+               .select("bucket", F.col("id").cast("bigint"), "n_shingles",
+                       F.coalesce("component", "id").cast("bigint").alias("component")))
+    mixed = (members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least != most").select("bucket"))
+    members = stored(members.join(mixed, "bucket"), "mixed-buckets")
+    if members.isEmpty():
+        return None
+    sets = map_texts(texts.join(members.select("id").distinct().hint("shuffle_hash"), "id"), "text", ["id"],
+                     "shingles binary", lambda: shingle_bytes(words))
+    return (tiles(stored(merged_buckets(members), "merged-buckets")).join(stored(sets.where("length(shingles) > 0"), "shingle-sets"), "id")
+            .groupBy("tile").applyInArrow(tile_links(percent), "a bigint, b bigint"))
+
+
+def shingle_bytes(size: int):
+    hashes = WordHashes()
+    return lambda texts: [[shingles(t, size, hashes).tobytes() for t in texts]]
+
+
 def verifier(size: int, percent: int):
     hashes = WordHashes()
     known = lru_cache(512)(lambda text: shingles(text, size, hashes))
@@ -175,14 +285,22 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                                 lambda: sketcher(words)), "sketches")
     # Texts with the same set are one class from here on, so thousands of copies cost no more than one.
     classes = stored(sketches.where("content is not null and id is not null").groupBy("content")
-                     .agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "classes")
-    pairs = stored(candidate_pairs(classes), "candidates")
+                     .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
+                     "classes")
+    shared = stored(shared_buckets(classes), "shared-buckets")
+    pairs = stored(candidate_pairs(shared), "candidates")
     ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
     compared = stored(texts.join(ends.hint("shuffle_hash"), "id"), "compared-texts")
     both = (pairs.join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
     links = map_texts(both, ["text_a", "text_b"], ["a", "b"], "linked boolean", lambda: verifier(words, percent))
     groups = connected(links.where("linked").select("a", "b"))
+    remaining = remaining_links(shared, groups, texts, words, percent)
+    if remaining is not None:
+        merged = connected(remaining).select(F.col("id").alias("component"), F.col("component").alias("into"))
+        groups = (classes.select("id").distinct().join(groups, "id", "left")
+                  .select("id", F.coalesce("component", "id").alias("component")).join(merged, "component", "left")
+                  .select("id", F.coalesce("into", "component").alias("component")))
     named = classes.select("content", "id").join(groups, "id", "left").select(
         "content", F.coalesce("component", "id").alias("component"))
     return sketches.select("id", "n_shingles", "content").join(named, "content", "left").select(
