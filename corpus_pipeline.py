@@ -22,9 +22,15 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts whose language can be told; null texts and texts without letters go."""
+    """Keep texts whose language can be told; null texts and texts without letters go.
+
+    Where the documents name no language to learn from, all texts with letters stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), "text")
-    found = language.identify(rows, language.fit(docs), ["row"])
+    found = language.identify(rows, model, ["row"])
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
