@@ -8,6 +8,7 @@ decides there.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import ahocorasick
@@ -17,6 +18,15 @@ from pyspark.sql import functions as F
 from .common import map_texts, table
 
 
+#: A letter or digit of a script that parts words by spaces; Thai, Lao, Burmese, Khmer, Chinese and Japanese don't.
+SPACED = re.compile(r"(?![\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff])[^\W_]")
+
+
+def inside_word(text: str, at: int) -> bool:
+    """Whether a cut before position ``at`` would part a word."""
+    return 0 < at < len(text) and bool(SPACED.match(text, at - 1) and SPACED.match(text, at))
+
+
 def normalised(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
@@ -53,16 +63,14 @@ class Item:
         return best, end
 
 
-def matcher(items: list[tuple[int, str]], tolerance: float, shortest: int):
+def matcher(items: list[tuple[int | None, str]], tolerance: float, shortest: int):
     """A function from texts to the items they hold: row numbers, item ids, distances and end positions."""
-    whole, prepared, pieces = defaultdict(list), {}, defaultdict(list)
-    for item_id, text in items:
-        if len(text) < shortest:
-            whole[text].append(item_id)
-            continue
-        prepared[item_id] = item = Item(text, int(len(text) * tolerance))
+    prepared, pieces = [], defaultdict(list)
+    for n, (_, text) in enumerate(items):
+        # A short item is its own only piece, with no edits.
+        prepared.append(item := Item(text, int(len(text) * tolerance) if len(text) >= shortest else 0))
         for offset, piece in item.pieces:
-            pieces[piece].append((item_id, offset))
+            pieces[piece].append((n, offset))
     automaton = ahocorasick.Automaton()
     for piece, users in pieces.items():
         automaton.add_word(piece, (len(piece), users))
@@ -70,25 +78,29 @@ def matcher(items: list[tuple[int, str]], tolerance: float, shortest: int):
         automaton.make_automaton()
 
     def search(text: str) -> dict[int, tuple[int, int]]:
-        found = {i: (0, len(text)) for i in whole.get(text, ())}
+        found: dict[int, tuple[int, int]] = {}
         checked = set()
         for last, (size, users) in automaton.iter(text) if pieces else ():
-            for item_id, offset in users:
-                item = prepared[item_id]
+            for n, offset in users:
+                item = prepared[n]
+                if item.size < shortest:
+                    if n not in found and not inside_word(text, last + 1 - size) and not inside_word(text, last + 1):
+                        found[n] = (0, last + 1)
+                    continue
                 # Hits whose items would start within one budget of each other share a window.
                 group = (last + 1 - size - offset) // (item.edits + 1)
-                if (item_id, group) in checked or found.get(item_id, (1,))[0] == 0:
+                if (n, group) in checked or found.get(n, (1,))[0] == 0:
                     continue
-                checked.add((item_id, group))
+                checked.add((n, group))
                 start = group * (item.edits + 1)
                 begin = max(0, start - item.edits)
                 distance, end = item.nearest(text[begin:max(0, start + item.size + 2 * item.edits)])
-                if distance <= item.edits and distance < found.get(item_id, (item.size,))[0]:
-                    found[item_id] = (distance, begin + end)
+                if distance <= item.edits and distance < found.get(n, (item.size,))[0]:
+                    found[n] = (distance, begin + end)
         return found
 
     def run(texts: list[str | None]) -> list[list]:
-        rows = [(row, i, d, e) for row, t in enumerate(texts) for i, (d, e) in search(normalised(t)).items()]
+        rows = [(row, items[n][0], d, e) for row, t in enumerate(texts) for n, (d, e) in search(normalised(t)).items()]
         return [list(c) for c in zip(*rows, strict=True)] or [[], [], [], []]
     return run
 
@@ -100,7 +112,9 @@ def find_items(documents: DataFrame, benchmark: DataFrame, keep: list[str], text
 
     Case and white space don't matter.  An item may differ by ``tolerance``
     times its length in edits.  An item of fewer than ``shortest`` characters
-    counts only as the whole text of a document; null and blank items never do.
+    must occur unchanged and not begin or end within a word.  Null and blank
+    items never count.  Items with a null id, or with one id and different
+    texts, are each searched for and reported.
     ``end`` is the position after the closest occurrence in the normalised text.
     The benchmark is searched in blocks of about ``block_chars`` characters, so
     neither the driver nor a task holds more than that; each block reads the documents once.
@@ -111,7 +125,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, keep: list[str], text
     found = None
     for n in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == n).distinct().toArrow().to_pylist()
-        block = [(r["i"], t) for r in rows if r["i"] is not None and (t := normalised(r["t"]))]
+        block = [(r["i"], t) for r in rows if (t := normalised(r["t"]))]
         part = map_texts(documents, text_col, keep, "item_id bigint, distance int, end bigint",
                          lambda block=block: matcher(block, tolerance, shortest), explode=True)
         found = part if found is None else found.unionByName(part)
