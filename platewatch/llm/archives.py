@@ -60,9 +60,11 @@ def fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode().split("\r\n")[1:])}
 
 
-def parse(raw: bytes) -> dict:
+def parse(raw: bytes | Exception) -> dict:
     """The record's columns; ``problem`` says what is wrong with it, and is null if nothing is."""
     found = dict.fromkeys(RECORDS.names)
+    if isinstance(raw, Exception):
+        return found | {"problem": f"{type(raw).__name__}: {raw}"}
     try:
         head, _, rest = raw.partition(b"\r\n\r\n")
         if not head.startswith(b"WARC/1."):
@@ -83,8 +85,8 @@ def parse(raw: bytes) -> dict:
         return found | {"problem": f"{type(error).__name__}: {error}"}
 
 
-def frames(content: bytes) -> Iterator[bytes]:
-    """The decoded frames of an archive, with the dictionary of its leading skippable frame if it has one."""
+def leading_dictionary(content: bytes) -> tuple[zstandard.ZstdDecompressor, int]:
+    """A decoder with the dictionary of the leading skippable frame, if there is one, and where the records begin."""
     at, dictionary = 0, None
     if len(content) >= 8 and struct.unpack_from("<I", content)[0] == DICTIONARY_FRAME:
         size = struct.unpack_from("<I", content, 4)[0]
@@ -92,14 +94,34 @@ def frames(content: bytes) -> Iterator[bytes]:
         if raw[:4] == struct.pack("<I", ZSTD_MAGIC):
             raw = zstandard.ZstdDecompressor().decompressobj().decompress(raw)
         dictionary = zstandard.ZstdCompressionDict(raw) if raw else None
-    decoder = zstandard.ZstdDecompressor(dict_data=dictionary) if dictionary else zstandard.ZstdDecompressor()
-    while at < len(content):
-        frame, parts = decoder.decompressobj(), []
-        while not frame.eof:
-            if at >= len(content):
-                raise ValueError("the archive ends inside a frame")
-            parts.append(frame.decompress(content[at:at + 65536]))
-            at = min(at + 65536, len(content)) - len(frame.unused_data)
+    return (zstandard.ZstdDecompressor(dict_data=dictionary) if dictionary else zstandard.ZstdDecompressor()), at
+
+
+def frames(content: bytes) -> Iterator[bytes | Exception]:
+    """The decoded frames of an archive; where some can't be decoded, the error stands for them once.
+
+    Reading goes on at the next place that starts like a frame and decodes.
+    """
+    try:
+        decoder, at = leading_dictionary(content)
+    except (zstandard.ZstdError, struct.error) as error:
+        yield error
+        return
+    damaged = False
+    while 0 <= at < len(content):
+        begin, frame, parts = at, decoder.decompressobj(), []
+        try:
+            while not frame.eof:
+                if at >= len(content):
+                    raise ValueError("the archive ends inside a frame")
+                parts.append(frame.decompress(content[at:at + 65536]))
+                at = min(at + 65536, len(content)) - len(frame.unused_data)
+        except (zstandard.ZstdError, ValueError) as error:
+            if not damaged:
+                yield error
+            damaged, at = True, content.find(struct.pack("<I", ZSTD_MAGIC), begin + 1)
+            continue
+        damaged = False
         yield b"".join(parts)
 
 
@@ -166,7 +188,8 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     """Every record of the archives in ``folder``, checked against its headers.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload for
-    revisits too.  A damaged record gives a row with its ``problem``.  Without
+    revisits too.  A damaged record gives a row with its ``problem``, and so do
+    frames that can't be decoded (one row for all that follow each other).  Without
     ``payloads`` the column ``payload`` stays null.
     """
     ship_package()
@@ -177,7 +200,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                 found, size = [], 0
                 for raw in frames(batch.column(0)[row].as_py()):
                     found.append(parse(raw) if payloads else parse(raw) | {"payload": None})
-                    size += len(raw)
+                    size += found[-1]["payload_bytes"] or 0
                     if size > 8 << 20 or len(found) >= 10_000:
                         yield pa.RecordBatch.from_pylist(found, RECORDS)
                         found, size = [], 0

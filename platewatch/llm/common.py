@@ -29,13 +29,17 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int, max_char
     """At most ``rows`` pairs of text and label, chosen by a hash of the id, for fitting on the driver.
 
     ``labels`` holds ``id_col`` and ``label``.  Held-out ids and null labels are
-    left out, and so are texts over ``max_chars``; both bounds together limit
-    what the driver receives.
+    left out.  Of a longer text a passage of ``max_chars`` characters counts,
+    from a place that the id's hash picks.  Both bounds together limit what the
+    driver receives.
     """
     chosen = (labels.where(F.col("label").isNotNull() & ~held_out(id_col)).select(id_col, "label")
               .orderBy(F.xxhash64(id_col), id_col).limit(rows))
-    found = (documents.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(chosen), id_col)
-             .where(F.length("_text") <= max_chars).orderBy(F.xxhash64(id_col), id_col, "_text")
+    room = F.greatest(F.length(text_col) - max_chars, F.lit(0))
+    begin = (1 + F.pmod(F.xxhash64(id_col), room + 1)).cast("int")
+    passage = F.substring(F.col(text_col), begin, F.lit(max_chars))
+    found = (documents.select(id_col, passage.alias("_text")).join(F.broadcast(chosen), id_col)
+             .where(F.col("_text").isNotNull()).orderBy(F.xxhash64(id_col), id_col, "_text")
              .select("_text", "label").limit(rows).toArrow())
     return list(zip(found["_text"].to_pylist(), found["label"].to_pylist(), strict=True))
 

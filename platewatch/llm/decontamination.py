@@ -22,25 +22,37 @@ from .common import map_texts, table
 SPACED = re.compile(r"(?![\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff])[^\W_]")
 
 
-def inside_word(text: str, at: int) -> bool:
-    """Whether a cut before position ``at`` would part a word."""
-    return 0 < at < len(text) and bool(SPACED.match(text, at - 1) and SPACED.match(text, at))
-
-
 def normalised(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+class Positions(dict):
+    """For every character the bits of its places in an item; ``ends`` are places for anything but a letter or digit."""
+
+    def __init__(self, ends: int):
+        self.ends = ends
+
+    def __missing__(self, character: str) -> int:
+        found = self[character] = 0 if SPACED.match(character) else self.ends
+        return found
+
+
 class Item:
-    """A test item prepared for Myers' algorithm: for every character the bits of its positions."""
+    """A test item prepared for Myers' algorithm.
+
+    An end that is a letter or digit is followed (or preceded) by a place for
+    any other character, so that ending inside a longer word costs an edit.
+    """
 
     def __init__(self, text: str, edits: int):
-        self.text, self.edits, self.size = text, edits, len(text)
-        self.at: dict[str, int] = defaultdict(int)
-        for i, c in enumerate(text):
+        self.edits = edits
+        self.before, self.after = (int(bool(SPACED.match(c))) for c in (text[0], text[-1]))
+        self.size = self.before + len(text) + self.after
+        self.at = Positions(self.before | self.after << (self.size - 1))
+        for i, c in enumerate(text, self.before):
             self.at[c] |= 1 << i
-        cuts = [i * self.size // (edits + 1) for i in range(edits + 2)]
-        self.pieces = [(a, text[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+        cuts = [i * len(text) // (edits + 1) for i in range(edits + 2)]
+        self.pieces = [(self.before + a, text[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def nearest(self, window: str) -> tuple[int, int]:
         """The least distance from the item to any part of the window, and where that part ends."""
@@ -48,7 +60,7 @@ class Item:
         plus, minus, distance = full, 0, self.size
         best, end, at = self.size, 0, self.at
         for i, c in enumerate(window, 1):
-            equal = at.get(c, 0)
+            equal = at[c]
             vertical = equal | minus
             horizontal = (((equal & plus) + plus) ^ plus) | equal
             up, down = minus | (full & ~(horizontal | plus)), plus & horizontal
@@ -63,12 +75,11 @@ class Item:
         return best, end
 
 
-def matcher(items: list[tuple[int | None, str]], tolerance: float, shortest: int):
+def matcher(items: list[tuple[int | None, str]], tolerance: float):
     """A function from texts to the items they hold: row numbers, item ids, distances and end positions."""
     prepared, pieces = [], defaultdict(list)
     for n, (_, text) in enumerate(items):
-        # A short item is its own only piece, with no edits.
-        prepared.append(item := Item(text, int(len(text) * tolerance) if len(text) >= shortest else 0))
+        prepared.append(item := Item(text, int(len(text) * tolerance)))
         for offset, piece in item.pieces:
             pieces[piece].append((n, offset))
     automaton = ahocorasick.Automaton()
@@ -78,15 +89,12 @@ def matcher(items: list[tuple[int | None, str]], tolerance: float, shortest: int
         automaton.make_automaton()
 
     def search(text: str) -> dict[int, tuple[int, int]]:
+        """The closest occurrence of each item in a text with a space at both ends."""
         found: dict[int, tuple[int, int]] = {}
         checked = set()
         for last, (size, users) in automaton.iter(text) if pieces else ():
             for n, offset in users:
                 item = prepared[n]
-                if item.size < shortest:
-                    if n not in found and not inside_word(text, last + 1 - size) and not inside_word(text, last + 1):
-                        found[n] = (0, last + 1)
-                    continue
                 # Hits whose items would start within one budget of each other share a window.
                 group = (last + 1 - size - offset) // (item.edits + 1)
                 if (n, group) in checked or found.get(n, (1,))[0] == 0:
@@ -96,23 +104,23 @@ def matcher(items: list[tuple[int | None, str]], tolerance: float, shortest: int
                 begin = max(0, start - item.edits)
                 distance, end = item.nearest(text[begin:max(0, start + item.size + 2 * item.edits)])
                 if distance <= item.edits and distance < found.get(n, (item.size,))[0]:
-                    found[n] = (distance, begin + end)
+                    found[n] = (distance, begin + end - item.after - 1)
         return found
 
     def run(texts: list[str | None]) -> list[list]:
-        rows = [(row, items[n][0], d, e) for row, t in enumerate(texts) for n, (d, e) in search(normalised(t)).items()]
+        rows = [(row, items[n][0], d, e) for row, t in enumerate(texts) for n, (d, e) in search(f" {normalised(t)} ").items()]
         return [list(c) for c in zip(*rows, strict=True)] or [[], [], [], []]
     return run
 
 
 def find_items(documents: DataFrame, benchmark: DataFrame, keep: list[str], text_col: str = "text",
-               item_col: str = "item_id", item_text: str = "text", tolerance: float = 0.08, shortest: int = 40,
+               item_col: str = "item_id", item_text: str = "text", tolerance: float = 0.08,
                block_chars: int = 4_000_000) -> DataFrame:
     """One row per document and test item that it holds: ``keep``, ``item_id``, ``distance`` and ``end``.
 
     Case and white space don't matter.  An item may differ by ``tolerance``
-    times its length in edits.  An item of fewer than ``shortest`` characters
-    must occur unchanged and not begin or end within a word.  Null and blank
+    times its length in edits, rounded down, whatever its length.  Each end that
+    falls inside a longer word counts as an edit.  Null and blank
     items never count.  Items with a null id, or with one id and different
     texts, are each searched for and reported.
     ``end`` is the position after the closest occurrence in the normalised text.
@@ -127,7 +135,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, keep: list[str], text
         rows = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == n).distinct().toArrow().to_pylist()
         block = [(r["i"], t) for r in rows if (t := normalised(r["t"]))]
         part = map_texts(documents, text_col, keep, "item_id bigint, distance int, end bigint",
-                         lambda block=block: matcher(block, tolerance, shortest), explode=True)
+                         lambda block=block: matcher(block, tolerance), explode=True)
         found = part if found is None else found.unionByName(part)
     return found
 

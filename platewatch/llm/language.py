@@ -81,7 +81,7 @@ class LanguageModel:
                         seen[word] = self.back_off(word)
                     total += np.array([seen[w] for w in part]).sum(axis=0)
                 if not total.any():
-                    names.append(UNKNOWN)
+                    names.append(self.languages[0])
                     scores.append(0.0)
                     continue
                 odds = np.exp(np.minimum(total - total.max(), 0))
@@ -102,18 +102,18 @@ def fit(documents: DataFrame, rows: int = 4_000, max_chars: int = 20_000, id_col
         text_col: str = "text", language_col: str = "lang") -> LanguageModel:
     """Learn from at most ``rows`` documents that name their language and aren't held out.
 
-    Of a long text the first ``max_chars`` characters count.
+    Of a longer text a passage of ``max_chars`` characters counts.
     """
     labels = documents.select(id_col, F.col(language_col).alias("label"))
-    starts = documents.select(id_col, F.substring(text_col, 1, max_chars).alias(text_col))
-    return LanguageModel(labelled_sample(starts, labels, rows, max_chars, id_col, text_col))
+    return LanguageModel(labelled_sample(documents, labels, rows, max_chars, id_col, text_col))
 
 
 def identify(documents: DataFrame, model: LanguageModel, keep: list[str], text_col: str = "text") -> DataFrame:
     """Columns ``keep`` beside ``lang_pred`` and ``score`` (the probability of that language).
 
-    A null text, one without letters and one of which the model knows no word
-    or n-gram give ``und`` and 0.  Equal scores go to
+    A null text and one without letters give ``und`` and 0, and so does every
+    text if the model learned no language.  A text of which the model knows no
+    word or n-gram gives a learned language with score 0.  Equal scores go to
     the first language by name.  An empty table gives an empty result.
     """
     return map_texts(documents, text_col, keep, "lang_pred string, score double", model.predictor)

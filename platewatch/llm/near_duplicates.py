@@ -8,6 +8,7 @@ buckets are confirmed on their full shingle sets, and links join into groups.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import ship_package, stored
 from .common import map_texts, table
 
 BANDS, ROWS = 40, 5  # at a similarity of 0.8 a pair shares no band with a chance of 1 in 8 million
@@ -24,6 +25,7 @@ SHIFT = np.uint32(0x9E3779B1)
 SMALL_BUCKET = 16
 BLOCK = 1 << 16
 TILE_TEXTS, TILE_SHINGLES = 1024, 1 << 20  # what a chunk of a large bucket holds, about
+TASK_LINKS = 1 << 18  # links that one task reduces to a spanning set
 
 
 class WordHashes(dict):
@@ -165,6 +167,29 @@ def tiles(members: DataFrame) -> DataFrame:
             .select("tile", "side", "id", "component"))
 
 
+def union_find():
+    """A function that joins the groups of two nodes and tells whether they were apart."""
+    root: dict[int, int] = {}
+
+    def top(c: int) -> int:
+        while root.setdefault(c, c) != c:
+            root[c] = c = root[root[c]]
+        return c
+
+    def join(a: int, b: int) -> bool:
+        a, b = top(a), top(b)
+        root[a] = b
+        return a != b
+    return join
+
+
+def spanning(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of a task without those whose ends its earlier links already connect."""
+    joins = union_find()
+    for batch in batches:
+        yield batch.filter(pa.array(list(map(joins, batch["a"].to_pylist(), batch["b"].to_pylist())), pa.bool_()))
+
+
 def tile_links(percent: int):
     """A function from a tile to links that join all components with similar texts on its two sides."""
     def compare(tile: pa.Table) -> pa.Table:
@@ -188,19 +213,11 @@ def tile_links(percent: int):
             common += holds[first] @ holds[second].T
         either = sizes[first][:, None] + sizes[second] - common
         x, y = np.nonzero((100 * common >= percent * either) & (component[first][:, None] != component[second]))
-        root: dict[int, int] = {}
-
-        def top(c: int) -> int:
-            while root.setdefault(c, c) != c:
-                root[c] = c = root[root[c]]
-            return c
-
-        links = []
-        for a, b in zip(component[first[x]].tolist(), component[second[y]].tolist(), strict=True):
-            if top(a) != top(b):
-                root[top(a)] = top(b)
-                links.append((a, b))
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        joins = union_find()
+        links = [joins(a, b) for a, b in zip(component[first[x]].tolist(), component[second[y]].tolist(), strict=True)]
+        at = pa.array(np.flatnonzero(np.array(links, bool)))
+        return pa.table({"a": pa.array(component[first[x]], pa.int64()).take(at),
+                         "b": pa.array(component[second[y]], pa.int64()).take(at)})
     return compare
 
 
@@ -248,9 +265,14 @@ def verifier(size: int, percent: int):
 def connected(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the least id reachable) for every end of the links ``a``, ``b``.
 
-    In each round every node joins the neighbour (or itself) that comes first in
-    a random order, and the links between joined nodes disappear.
+    First each task cuts its share of the links down to a spanning set, which
+    leaves at most one link per node and task of a group with far more links
+    than members.  Then in each round every node joins the neighbour (or itself)
+    that comes first in a random order, and the links between joined nodes disappear.
     """
+    links = stored(links.select(F.col("a").cast("bigint"), F.col("b").cast("bigint")), "all-links")
+    ship_package()
+    links = links.repartition(1 + links.count() // TASK_LINKS).mapInArrow(spanning, "a bigint, b bigint")
     both = F.array(*[F.struct(F.col(x).alias("id"), F.col(y).alias("other")) for x, y in ("ab", "ba")])
     edges = stored(links.select(F.inline(both)), "links")
     names, turn = None, 0

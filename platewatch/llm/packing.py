@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import zlib
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -89,8 +91,20 @@ def binary_lengths(total: int, longest: int) -> list[int]:
                                              if (total % longest) >> i & 1]
 
 
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps its words from task to task.
+
+    Spark unpickles this module's functions anew for each task, so the tokenizer
+    lives in a module of its own.  A worker holds one at a time.
+    """
+    kept = sys.modules.setdefault("platewatch_worker", ModuleType("platewatch_worker"))
+    if getattr(kept, "path", None) != path:
+        kept.tokenizer, kept.path = WordTokenizer(path), path
+    return kept.tokenizer
+
+
 def splitter(tokenizer_path: str, longest: int):
-    tokenize = WordTokenizer(tokenizer_path)
+    tokenize = shared_tokenizer(tokenizer_path)
     end = np.array([END], "<u4").tobytes()
 
     def split(texts: list[str | None]) -> list:
