@@ -31,7 +31,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), "text")
     found = language.identify(rows, model, ["row"])
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > 0)).select("row.*")
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
