@@ -1,29 +1,34 @@
 """Record linkage of permits and review-site businesses by edit distance.
 
 Exact nearest-neighbour matching (every permit against every candidate
-business, all ties kept) is done without a Cartesian product.  Both sides are
-cut into bounded tiles inside each block: businesses into chunks of at most
-``right_chunk`` rows, collected as one array per chunk, and permits into groups
-of at most ``left_chunk`` rows.  Each (permit group, business chunk) tile is
-one equi-join key, so every task holds a bounded slice of work however large a
-block is, and only each permit's best candidates per chunk leave the task.
-The distances are Spark's native ``levenshtein`` (Unicode characters,
-case-sensitive), evaluated with array functions inside the JVM.
+business, all ties kept) is done without a Cartesian product.  Inside each
+block both sides are cut into groups of bounded size, and every two groups make
+a tile.  A tile is one key, so every task holds a bounded slice of work however
+large a block is, and only each permit's best candidates leave it.  Blocks that
+fit into a tile share tiles with others.  Distances count Unicode characters
+and mind case; ``edit_distance`` computes those of a whole tile together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ship_package, stored
+from .edit_distance import Texts, distances, nearest_pairs
 from .relational import keep_unique
 
+TILE = ["_key", "_lgroup", "_rchunk"]
+
 
 def nearest_matches(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
                     keys: Sequence[tuple[str, str]], block: tuple[str, str] | None = None,
-                    right_chunk: int = 256, left_chunk: int = 256,
+                    right_chunk: int = 1024, left_chunk: int = 512,
                     distance_names: Sequence[str] | None = None) -> DataFrame:
     """For each left row, all right rows that are lexicographically closest on ``keys``.
 
@@ -31,103 +36,95 @@ def nearest_matches(left: DataFrame, right: DataFrame, left_id: str, right_id: s
     pair's distance is minimised first, then the next among the survivors, and
     so on; all ties are kept.  With ``block`` = (left column, right column) a
     left row is compared only with right rows of an equal, non-null block value.
-    Right rows with a null key are never candidates.
+    Rows with a null key are never candidates.
 
     Returns ``(left_id, right_id, d0, d1, ...)`` named by ``distance_names``.
     """
-    m = len(keys)
-    names = list(distance_names or [f"d{j}" for j in range(m)])
-    lblock = F.col(block[0]) if block else F.lit("")
-    rblock = F.col(block[1]) if block else F.lit("")
-
-    r = right.select(F.col(right_id).alias("_rid"), rblock.alias("_blk"),
-                     *[F.col(rk).alias(f"_k{j}") for j, (_, rk) in enumerate(keys)])
-    r = r.where(F.col("_blk").isNotNull())
-    for j in range(m):
-        r = r.where(F.col(f"_k{j}").isNotNull())
-    l = left.select(F.col(left_id).alias("_lid"), lblock.alias("_blk"),
-                    *[F.col(lk).alias(f"_l{j}") for j, (lk, _) in enumerate(keys)])
-    l = l.where(F.col("_blk").isNotNull())
-
-    item = F.struct(F.col("_rid").alias("rid"), *[F.col(f"_k{j}").alias(f"k{j}") for j in range(m)])
+    names = list(distance_names or [f"d{k}" for k in range(len(keys))])
+    l, r = (_side(df, id_col, block and block[n], [pair[n] for pair in keys]) for n, (df, id_col) in
+            enumerate(((left, left_id), (right, right_id))))
     if block:
-        # Tile counts per block, from map-side combined counts of both sides.
-        rcount = r.groupBy("_blk").agg(F.count(F.lit(1)).alias("_nr"))
-        lcount = l.groupBy("_blk").agg(F.count(F.lit(1)).alias("_nl"))
-        tiles = (rcount.join(lcount, "_blk")
-                 .select("_blk",
-                         F.ceil(F.col("_nr") / F.lit(right_chunk)).cast("int").alias("_rc"),
-                         F.ceil(F.col("_nl") / F.lit(left_chunk)).cast("int").alias("_lc")))
-        r_tiled, l_tiled = r.join(tiles, "_blk"), l.join(tiles, "_blk")
+        l, r, tiles = _block_tiles(l, r, left_chunk, right_chunk)
     else:
-        # One block: the tile counts are two scalars, so no join on a constant key is needed.
-        nr, nl = r.count(), l.count()
-        if nr == 0 or nl == 0:
-            r, l = r.limit(0), l.limit(0)
-        rc, lc = max(1, -(-nr // right_chunk)), max(1, -(-nl // left_chunk))
-        r_tiled = r.withColumn("_rc", F.lit(rc)).withColumn("_lc", F.lit(lc))
-        l_tiled = l.withColumn("_rc", F.lit(rc)).withColumn("_lc", F.lit(lc))
-
-    # Business chunks: one array of at most ~right_chunk candidates per (block, chunk),
-    # copied once per permit group of the block.
-    chunks = (r_tiled
-              .withColumn("_rchunk", F.pmod(F.xxhash64("_rid"), F.col("_rc")).cast("int"))
-              .groupBy("_blk", "_rchunk", "_lc").agg(F.collect_list(item).alias("_items"))
-              .withColumn("_lgroup", F.explode(F.sequence(F.lit(0), F.col("_lc") - 1)))
-              .drop("_lc"))
-
-    # Permit groups: each permit is copied once per business chunk of its block.
-    lrows = (l_tiled
-             .withColumn("_lgroup", F.pmod(F.xxhash64("_lid"), F.col("_lc")).cast("int"))
-             .withColumn("_rchunk", F.explode(F.sequence(F.lit(0), F.col("_rc") - 1)))
-             .drop("_rc", "_lc"))
-
-    # An explicit partition count keeps the tiles spread over the cluster: the
-    # rows are few bytes but heavy on CPU, so size-based coalescing would
-    # otherwise pack them into a handful of tasks.
+        lc, rc = -(-l.count() // left_chunk), -(-r.count() // right_chunk)
+        l, r = (df.withColumns({"_key": F.lit(""), "_lc": F.lit(lc), "_rc": F.lit(rc)}) for df in (l, r))
+        tiles = lc * rc
+    # Tiles are few bytes but heavy on CPU: an explicit partition count keeps
+    # Spark from packing them into a handful of tasks by their size.
     spark = left.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    lrows = lrows.repartition(parts, "_blk", "_lgroup", "_rchunk")
-    tiled = lrows.join(chunks, ["_blk", "_lgroup", "_rchunk"])
-
-    # Lexicographic minimum inside each tile, one key at a time.  Each stage
-    # scores the surviving candidates once (transform) and keeps the smallest
-    # with ties in a single fold (aggregate); every stage reads the previous
-    # array exactly once, so no distance is ever computed twice.
-    fields = ["rid:string"] + [f"k{j}:string" for j in range(m)]
-    cand = F.col("_items")
-    for j in range(m):
-        fields.append(f"d{j}:int")
-        elem = "struct<" + ",".join(fields) + ">"
-        scored = F.transform(cand, _with_distance(F.col(f"_l{j}"), j))
-        init = F.struct(F.lit(None).cast("int").alias("best"), F.array().cast(f"array<{elem}>").alias("keep"))
-        cand = F.aggregate(scored, init, _keep_smallest(f"d{j}"), lambda acc: acc["keep"])
-    scored = tiled.select("_lid", cand.alias("_cand"))
-    local = (scored.select("_lid", F.explode("_cand").alias("_c"))
-             .select("_lid", F.col("_c")["rid"].alias("_rid"),
-                     *[F.col("_c")[f"d{j}"].alias(names[j]) for j in range(m)]))
-
-    # Global lexicographic minimum per left row across its tiles.
-    order = F.struct(*[F.col(n) for n in names])
-    w = Window.partitionBy("_lid")
-    best = (local.withColumn("_o", order).withColumn("_min", F.min("_o").over(w))
-            .where(F.col("_o") == F.col("_min")))
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * tiles)
+    own = lambda n: F.pmod(F.xxhash64("_id"), F.greatest(n, F.lit(1))).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.greatest(n, F.lit(1)) - 1))
+    l = l.withColumn("_lgroup", own("_lc")).withColumn("_rchunk", every("_rc")).drop("_lc", "_rc")
+    r = r.withColumn("_rchunk", own("_rc")).withColumn("_lgroup", every("_lc")).drop("_lc", "_rc")
+    kinds = [df.schema["_id"].dataType.simpleString() for df in (l, r)]
+    ship_package()
+    local = (l.repartition(parts, *TILE).groupBy(*TILE).cogroup(r.groupBy(*TILE))
+             .applyInArrow(match_tile(len(keys), names),
+                           f"_lid {kinds[0]}, _rid {kinds[1]}, " + ", ".join(f"{n} int" for n in names)))
+    # Lexicographic minimum of each left row across its tiles.
+    least = F.min(F.struct(*names)).over(Window.partitionBy("_lid"))
+    best = local.withColumn("_least", least).where(F.struct(*names) == F.col("_least"))
     return best.select(F.col("_lid").alias(left_id), F.col("_rid").alias(right_id), *names)
 
 
-def _with_distance(left_key, j):
-    return lambda x: x.withField(f"d{j}", F.levenshtein(left_key, x[f"k{j}"]))
+def _side(df: DataFrame, id_col: str, block: str | None, keys: Sequence[str]) -> DataFrame:
+    """Id, block value and keys of the rows that can match, stored because they are counted before they are used."""
+    rows = df.select(F.col(id_col).alias("_id"), (F.col(block) if block else F.lit("")).alias("_blk"),
+                     *[F.col(c).alias(f"_k{k}") for k, c in enumerate(keys)])
+    return stored(rows.dropna(subset=[c for c in rows.columns if c != "_id"]), "match-keys")
+
 
+def _block_tiles(l: DataFrame, r: DataFrame, left_chunk: int, right_chunk: int) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with the tiles of their blocks, and the number of tiles.
 
-def _keep_smallest(name):
-    def merge(acc, x):
-        d = x[name]
-        return (F.when(d.isNull(), acc)
-                .when(acc["best"].isNull() | (d < acc["best"]), F.struct(d.alias("best"), F.array(x).alias("keep")))
-                .when(d == acc["best"], F.struct(acc["best"].alias("best"), F.array_append(acc["keep"], x).alias("keep")))
-                .otherwise(acc))
-    return merge
+    A block with more rows than a tile takes has tiles of its own.  The others
+    are dealt into common tiles, as many as their pairs of rows fill.
+    """
+    counts = (r.groupBy("_blk").agg(F.count("*").alias("_nr")).join(l.groupBy("_blk").agg(F.count("*").alias("_nl")), "_blk"))
+    sizes = stored(counts.select("_blk", (F.col("_nl") * F.col("_nr")).alias("_pairs"), *[
+        F.ceil(F.col(n) / chunk).cast("int").alias(c)
+        for n, chunk, c in (("_nl", left_chunk, "_lc"), ("_nr", right_chunk, "_rc"))]), "match-blocks")
+    small = (F.col("_lc") == 1) & (F.col("_rc") == 1)
+    total = sizes.agg(F.sum(F.when(small, F.col("_pairs"))).alias("pairs"),
+                      F.sum(F.when(~small, F.col("_lc") * F.col("_rc"))).alias("own")).first()
+    shared = 1 + (total["pairs"] or 0) // (left_chunk * right_chunk)
+    common = F.pmod(F.xxhash64("_blk"), F.lit(shared)).cast("string")
+    tiles = sizes.select("_blk", "_lc", "_rc", F.when(small, common).otherwise(F.concat(F.lit("="), "_blk")).alias("_key"))
+    # toDF gives the right side's columns an identity of their own, which grouping both sides by them needs.
+    return l.join(tiles, "_blk"), r.join(tiles.toDF(*tiles.columns), "_blk"), shared + (total["own"] or 0)
+
+
+def match_tile(keys: int, names: Sequence[str]):
+    """A function from the two sides of a tile to each left row's closest right rows."""
+    def texts(left: pa.Table, right: pa.Table, k: int):
+        """Both sides' distinct texts of a key, and for every row the number of its text."""
+        alphabet: dict[str, int] = {}
+        found = [pd.factorize(side[f"_k{k}"].to_pandas()) for side in (left, right)]
+        return [(Texts(list(distinct), alphabet), numbers) for numbers, distinct in found]
+
+    def match(left: pa.Table, right: pa.Table) -> pa.Table:
+        rows = [pd.DataFrame({"block": side["_blk"].to_pandas(), name: np.arange(side.num_rows)})
+                for side, name in ((left, "l"), (right, "r"))]
+        pairs = None
+        for k, name in enumerate(names[:keys]):
+            if not left.num_rows or not right.num_rows:
+                pairs = pd.DataFrame({"l": [], "r": [], **dict.fromkeys(names, [])}, dtype=np.int64)
+                break
+            (a, of_left), (b, of_right) = texts(left, right, k)
+            if pairs is None and len(set(rows[0]["block"]) | set(rows[1]["block"])) == 1:
+                i, j, found = nearest_pairs(a, b)
+                pairs = (pd.DataFrame({"i": i, "j": j, name: found}).merge(rows[0].assign(i=of_left)[["i", "l"]], on="i")
+                         .merge(rows[1].assign(j=of_right)[["j", "r"]], on="j"))
+                continue
+            if pairs is None:
+                pairs = rows[0].merge(rows[1], on="block")
+            pairs[name] = distances(a, b, of_left[pairs["l"]], of_right[pairs["r"]])
+            pairs = pairs[pairs[name] == pairs.groupby("l")[name].transform("min")]
+        return pa.Table.from_arrays(
+            [left["_id"].take(pa.array(pairs["l"])), right["_id"].take(pa.array(pairs["r"])),
+             *[pa.array(pairs[n], pa.int32()) for n in names]], names=["_lid", "_rid", *names])
+    return match
 
 
 def unique_right_links(pairs: DataFrame, right_key: str = "yelp_id") -> DataFrame:
