@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.features import all_present, feature_array, feature_stats, euclidean
+from ..operators.features import all_present, euclidean, feature_array, feature_stats, nearest_centre_cost
 from ..operators.models import (assign_clusters, confusion, evaluate, fit_boosted, fit_forest, fit_kmeans,
                                 fit_naive_bayes, fit_tree, hash_split, majority_error, predict, with_vector)
-from ..session import work_path
-from ..sources.readers import read_table
+from ..session import made_once, work_path
+from ..sources.readers import read_table, table_path
 from ..sources.writers import write_lines, write_parquet
 from .tones import lv_profiles_plan, second_city_profiles_plan
 
 log = logging.getLogger(__name__)
 
 FLAT_FEATURES = ("yelp_score", "sum_anger", "sum_happy", "sum_conf", "sum_disgust", "no_vio")
-PREDICTION_COLUMNS = ("lv_id", "yelp_id", "name", "stars", "split", "label", "prediction")
+# What the labelled feature vectors are made of.
+LABELLED_TABLES = ("verified_pairs", "establishments", "inspections", "abbreviations", "reviews", "tone_responses",
+                   "businesses", "crowd_labels")
 
 
 def feature_vectors(profiles: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -80,6 +83,13 @@ def cluster_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_summary(cluster_restaurants_job(spark, data_dir))
 
 
+def cluster_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clustering cost of the profiled restaurants for the given centres, which aren't moved."""
+    points = feature_vectors_job(spark, data_dir).where(all_present("features"))
+    centres = read_table(spark, data_dir, "cluster_centres")
+    return nearest_centre_cost(points, centres.select(F.array(*[F.col(c) for c in centres.columns[1:]]).alias("centre")))
+
+
 def second_city_vectors(profiles: DataFrame, businesses: DataFrame) -> DataFrame:
     """Second-city features in training order (five-band before four-band)."""
     stars = businesses.select(F.col("business_id").alias("yid"), "stars")
@@ -134,20 +144,46 @@ def _report(name: str, predictions: DataFrame) -> dict:
 
 
 def train_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None):
-    """Fit the risk tree on the train rows; return (model, predictions of every row, reports)."""
+    """Fit the risk tree on the train rows; return (model, predictions of every row, reports).
+
+    The model is kept in ``out_dir/model``, for scoring later or elsewhere.
+    """
     out_dir = out_dir or work_path(spark, "risk_tree")
     rows = model_rows(spark, data_dir, f"{out_dir}/rows")
     model = fit_tree(rows.where(F.col("split") == "train"))
+    model.write().save(f"{out_dir}/model")
     write_parquet(_predictions(model, rows), f"{out_dir}/predictions")
     rows.unpersist()
     predictions = spark.read.parquet(f"{out_dir}/predictions")
     return model, predictions, _report("risk tree", predictions)
 
 
+def stored_tree(spark: SparkSession, data_dir: str) -> str:
+    """The folder of a risk tree and its predictions, fitted once for the tables as they are."""
+    return made_once(spark, "risk_tree", [table_path(data_dir, t) for t in LABELLED_TABLES],
+                     lambda folder: train_tree(spark, data_dir, folder))
+
+
 def train_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_tree(spark, data_dir)[1]
 
 
+def prediction_lines(predictions: DataFrame) -> DataFrame:
+    """The exported text line of each prediction, beside the columns that it is made of.
+
+    Fields are parted by a comma and a space and never quoted.  Line breaks in a
+    name become spaces, so each row is one line; a missing name or rating is empty.
+    """
+    fields = ["yelp_id", F.translate("name", "\r\n", "  "), "stars", "label", F.col("prediction").cast("double")]
+    texts = [F.coalesce((F.col(f) if isinstance(f, str) else f).cast("string"), F.lit("")) for f in fields]
+    return predictions.select("yelp_id", "name", "stars", "label", "prediction", F.concat_ws(", ", *texts).alias("line"))
+
+
+def forest_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the forest's text export holds, with the columns behind them."""
+    return prediction_lines(train_forest_job(spark, data_dir))
+
+
 def train_forest(spark: SparkSession, data_dir: str, out_dir: str):
     """Fit the three-tree forest; write predictions as one text file; return (model, predictions, reports)."""
     rows = model_rows(spark, data_dir, f"{out_dir}/rows")
@@ -155,8 +191,7 @@ def train_forest(spark: SparkSession, data_dir: str, out_dir: str):
     write_parquet(_predictions(model, rows), f"{out_dir}/predictions")
     rows.unpersist()
     predictions = spark.read.parquet(f"{out_dir}/predictions")
-    line = F.concat_ws(",", "lv_id", "yelp_id", "split", "label", "prediction")
-    write_lines(predictions.withColumn("line", line), "line", f"{out_dir}/predictions_text")
+    write_lines(prediction_lines(predictions), "line", f"{out_dir}/predictions_text")
     return model, predictions, _report("risk forest", predictions)
 
 
@@ -208,16 +243,38 @@ def train_naive_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate(train_tree_job(spark, data_dir))
+    return evaluate(spark.read.parquet(f"{stored_tree(spark, data_dir)}/predictions"))
 
 
 def confusion_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return confusion(train_tree_job(spark, data_dir))
+    return confusion(spark.read.parquet(f"{stored_tree(spark, data_dir)}/predictions"))
+
+
+def load_tree(folder: str) -> DecisionTreeClassificationModel:
+    return DecisionTreeClassificationModel.load(f"{folder}/model")
+
+
+def score_restaurants(spark: SparkSession, data_dir: str, tree: str, out_path: str) -> DataFrame:
+    """Every profiled restaurant of both cities, scored by the tree stored in the folder ``tree``.
+
+    Nothing is fitted here and no label is read.  Restaurants with a missing
+    feature can't be scored and are left out.
+    """
+    vectors = (feature_vectors_job(spark, data_dir).select(F.lit("first").alias("city"), "yelp_id", "features")
+               .unionByName(second_city_vectors_job(spark, data_dir).select(F.lit("second").alias("city"), "yelp_id", "features")))
+    scored = predict(load_tree(tree), with_vector(vectors.where(all_present("features"))))
+    write_parquet(scored.select("city", "yelp_id", F.col("features")[0].alias("stars"), F.col("prediction").alias("risk")),
+                  out_path)
+    return spark.read.parquet(out_path)
+
+
+def score_restaurants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_restaurants(spark, data_dir, stored_tree(spark, data_dir), work_path(spark, "restaurant_scores"))
 
 
 def transfer_second_city(spark: SparkSession, data_dir: str, out_path: str, model=None) -> DataFrame:
     """Score second-city businesses with the first city's tree; write and return ``(yelp_id, risk)``."""
-    model = model or train_tree(spark, data_dir)[0]
+    model = model or load_tree(stored_tree(spark, data_dir))
     vectors = with_vector(second_city_vectors_job(spark, data_dir).where(all_present("features")))
     write_parquet(predict(model, vectors).select("yelp_id", F.col("prediction").alias("risk")), out_path)
     return spark.read.parquet(out_path)
@@ -229,7 +286,7 @@ def transfer_second_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_per_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-review second-city scoring: each review's own rating replaces the business rating."""
-    model = train_tree(spark, data_dir)[0]
+    model = load_tree(stored_tree(spark, data_dir))
     profiles = second_city_profiles_plan(spark, data_dir)
     reviews = read_table(spark, data_dir, "reviews").select(F.col("business_id").alias("yid"), "review_id",
                                                             F.col("stars").alias("review_stars"))

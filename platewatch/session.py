@@ -5,9 +5,11 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -70,6 +72,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_made: dict[tuple, str] = {}
+
+
+def made_once(spark: SparkSession, name: str, inputs: list[str], make: Callable[[str], object]) -> str:
+    """The folder that ``make(folder)`` filled from the files of ``inputs``.
+
+    Later calls in the same application get the same folder, so jobs share a
+    fitted model or a published table.  A change of any input file (its name,
+    size or time) makes a new one.  Only the files' listing is read here.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inputs)
+             .agg(F.count("*"), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first())
+    key = (spark.sparkContext.applicationId, name, *inputs, *files)
+    if key not in _made:
+        folder = work_path(spark, name)
+        make(folder)
+        _made[key] = folder
+    return _made[key]
+
+
 def ship_package() -> None:
     """Pickle this package's functions by value, so Python workers need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])

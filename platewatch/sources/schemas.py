@@ -37,12 +37,18 @@ SCHEMAS: dict[str, str] = {
     ),
     "abbreviations": "SHORT string, FULL string",
     "tone_lexicon": "token string, tone_idx int, weight int",
+    "tone_replies": "reply_id bigint, review_id string, replied_at timestamp, tones array<string>",
+    "cluster_centres": (
+        "centre_id bigint, stars double, five_band double, four_band double, disgust double, agree double, "
+        "emotion double, sadness double, anger double, joy double"
+    ),
 }
 
 # Headerless report file: columns are taken by position.
 REPORT_SCHEMA = "name string, yelp_star double, violations double, risk string"
 
-RAW_TABLES = tuple(SCHEMAS)
+# The tables that every schema check covers.
+RAW_TABLES = tuple(name for name in SCHEMAS if name not in ("tone_replies", "cluster_centres"))
 
 
 def schema_of(name: str) -> StructType:
