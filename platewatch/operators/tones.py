@@ -110,14 +110,23 @@ def tone_document(scores: list[float]) -> str:
     return json.dumps({"document_tone": {"tone_categories": cats}})
 
 
+class ToneServiceError(Exception):
+    """A call that the tone service refused or could not answer."""
+
+
+ServiceError = (ToneServiceError, ConnectionError, TimeoutError)
+
+
 def enrich_text(df: DataFrame, id_col: str, text_col: str, scorer_factory: Callable[[], Callable[[str], str]],
                 pause_s: float = 0.0) -> DataFrame:
     """Send each text to a caller-supplied scorer and keep ``(id, response, scored_at)``.
 
     ``scorer_factory`` is called once per partition (one client per task);
     the scorer maps a text to the service's JSON answer.  ``pause_s`` throttles
-    calls per task.  Empty text or a failed call gives the answer '{}', which
-    parses to an empty tone list and is removed by the completeness filter.
+    calls per task.  Empty text or a call that fails with a ``ToneServiceError``,
+    a connection error or a timeout gives the answer '{}', which parses to an
+    empty tone list and is removed by the completeness filter.  Any other error
+    is a fault of the scorer and ends the job.
     Call ``persist`` or write the result once: every action re-runs the calls.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,7 +138,7 @@ def enrich_text(df: DataFrame, id_col: str, text_col: str, scorer_factory: Calla
                 if isinstance(text, str) and text.strip():
                     try:
                         answer = scorer(text)
-                    except Exception:
+                    except ServiceError:
                         answer = "{}"
                     if pause_s:
                         time.sleep(pause_s)

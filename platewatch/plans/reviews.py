@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.linkage import one_to_one
@@ -21,6 +23,8 @@ from ..sources.readers import read_table
 from ..sources.writers import write_csv_shards, write_parquet
 from .establishments import clean_table
 
+log = logging.getLogger(__name__)
+
 TOP_K = 10
 FIRST_CITY_MIN_USEFUL = 0
 SECOND_CITY_MIN_USEFUL = 2
@@ -60,8 +64,11 @@ def top_reviews(joined: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def select_top_reviews(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the first city's top reviews for scoring and read them back."""
-    write_parquet(top_reviews(linked_reviews(spark, data_dir, most_useful)), out_path)
+    """Write the first city's top reviews for scoring and read them back; the log tells how many rows there were before."""
+    before = Observation()
+    counted = lambda reviews: most_useful(reviews.observe(before, F.count(F.lit(1)).alias("rows")))
+    kept = write_parquet(top_reviews(linked_reviews(spark, data_dir, counted)), out_path)
+    log.info("top reviews: kept %d of %d review rows", kept, before.get.get("rows", 0))
     return spark.read.parquet(out_path)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.tones import flatten_tone_response
-from ..operators.relational import union_batches
+from ..functions.tones import TONE_NAMES, flatten_tone_response, is_complete
+from ..operators.relational import latest_per_key, union_batches
 from ..operators.lookups import fits_in_map
 from ..operators.tones import (enrich_text, latest_responses, lexicon_scores, lexicon_weights, parsed_scores,
                                tone_document, tone_profiles)
@@ -26,20 +26,62 @@ LEXICON_SLOTS = {"anger": 0, "disgust": 1, "fear": 2, "joy": 3, "sadness": 4, "a
                  "emotional_range": 12}
 
 
-def merge_batches(responses: DataFrame, batches=("batch_1", "batch_2")) -> DataFrame:
-    """Bag union of the named scoring batches and of any other batch value; nothing is removed."""
-    named = [responses.where(F.col("batch") == b) for b in batches]
-    other = responses.where(~F.col("batch").isin(*batches) | F.col("batch").isNull())
-    return union_batches(*named, other)
+def merge_batches(spark: SparkSession, batches: list[DataFrame], out_path: str) -> DataFrame:
+    """The rows of all ``batches`` as one table in ``out_path``, repeats included; a rerun replaces it."""
+    write_parquet(union_batches(*batches), out_path, mode="overwrite")
+    return spark.read.parquet(out_path)
 
 
-def merge_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged scored-review table, written to its own folder (a rerun replaces it, inputs untouched)."""
-    out = work_path(spark, "merged_tone_batches")
-    write_parquet(merge_batches(read_table(spark, data_dir, "tone_responses")), out, mode="overwrite")
+def merge_batches_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The merged scored-review table of all batches, which arrive in one table and are read in one scan."""
+    responses = read_table(spark, data_dir, "tone_responses")
+    return merge_batches(spark, [responses], out_path or work_path(spark, "merged_tone_batches"))
+
+
+def profiles_by_name(replies: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Mean score of each business and tone, where replies list their tones in any order.
+
+    A review's latest reply counts, if it has all its items; an earlier one never
+    stands in for it.  Items without a readable score are left out.
+    """
+    latest = latest_per_key(replies, "review_id", F.struct("replied_at", "reply_id")).where(is_complete("tones"))
+    items = latest.select("review_id", F.explode("tones").alias("item")).where(F.instr("item", ":") > 0).select(
+        "review_id", F.substring_index("item", ":", 1).alias("tone"),
+        F.regexp_extract("item", r"(?s)^[^:]*:(.*)$", 1).try_cast("double").alias("score")).where("score IS NOT NULL")
+    owners = reviews.select("review_id", "business_id").distinct()
+    return items.join(owners, "review_id").groupBy("business_id", "tone").agg(
+        F.avg("score").alias("avg_score"), F.count_distinct("review_id").alias("reviews_scored"))
+
+
+def profiles_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "tone_profiles_by_name")
+    write_parquet(profiles_by_name(read_table(spark, data_dir, "tone_replies"), read_table(spark, data_dir, "reviews")), out)
     return spark.read.parquet(out)
 
 
+def compare_scorers(hosted: DataFrame, local: DataFrame) -> DataFrame:
+    """How the hosted and the local scores of the same reviews agree, tone by tone.
+
+    A tone without reviews keeps its row, with 0 and nulls.  The correlation is
+    null where one side has a single value only.
+    """
+    names = {"anger": "anger", "disgust": "disgust", "fear": "fear", "joy": "joy", "sadness": "sadness",
+             "agree": "agreeableness", "emotion": "emotional_range"}
+    scores = parsed_scores(hosted, keep=("review_id",)).join(local.where(F.size("tones") > 0), "review_id")
+    sides = F.array(*[F.struct(F.lit(out).alias("tone"), F.col(tone).alias("h"), F.col("tones")[LEXICON_SLOTS[tone]].cast("double").alias("l"))
+                      for out, tone in names.items()])
+    varied = (F.min("h") < F.max("h")) & (F.min("l") < F.max("l"))
+    found = scores.select(F.inline(sides)).where("h IS NOT NULL").groupBy("tone").agg(
+        F.count("*").alias("reviews"), F.avg("h").alias("hosted_mean"), F.avg("l").alias("local_mean"),
+        F.avg(F.abs(F.col("h") - F.col("l"))).alias("mean_abs_difference"), F.when(varied, F.corr("h", "l")).alias("correlation"))
+    tones = hosted.sparkSession.createDataFrame([(n,) for n in names], "tone string")
+    return tones.join(found, "tone", "left").withColumn("reviews", F.coalesce("reviews", F.lit(0)))
+
+
+def compare_scorers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare_scorers(latest_responses(read_table(spark, data_dir, "tone_responses")), lexicon_scores_job(spark, data_dir))
+
+
 def merge_responses(spark: SparkSession, target_root: str, delivery: DataFrame,
                     delivery_id: str | None = None, buckets: int = 64) -> DataFrame:
     """Merge scoring responses into a target keyed by review_id; the kept response wins (see latest_responses).
@@ -143,6 +185,19 @@ class LexiconToneService:
         return tone_document([min(1.0, w / len(tokens)) for w in total])
 
 
+def _lexicon_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local service's answers from a lexicon too large to hand to each task: words meet it in a join."""
+    top = top_reviews(linked_reviews(spark, data_dir, most_useful)).select("review_id", "review_text")
+    scored = lexicon_scores(top.dropDuplicates(["review_id"]), read_table(spark, data_dir, "tone_lexicon"), text="review_text")
+    items = F.transform(F.arrays_zip(F.array(*map(F.lit, TONE_NAMES)).alias("n"), F.col("tones").alias("s")),
+                        lambda t: F.concat(t["n"], F.lit(":"), t["s"].cast("string")))
+    out = work_path(spark, "external_tone_responses")
+    tones = F.when(F.size("tones") > 0, items).otherwise(F.array().cast("array<string>"))
+    write_parquet(top.select("review_id").join(scored, "review_id").select(
+        "review_id", F.current_timestamp().alias("scored_at"), tones.alias("tones")), out)
+    return spark.read.parquet(out)
+
+
 def external_scoring(spark: SparkSession, data_dir: str, scorer_factory=None, pause_s: float = 0.0) -> DataFrame:
     """Score the first city's top reviews with a caller-supplied service; keep parsed response items.
 
@@ -152,7 +207,7 @@ def external_scoring(spark: SparkSession, data_dir: str, scorer_factory=None, pa
     if scorer_factory is None:
         weights = lexicon_weights(read_table(spark, data_dir, "tone_lexicon"))
         if not fits_in_map(weights):
-            raise ValueError("the lexicon is too large for the local service; pass a scorer_factory")
+            return _lexicon_responses(spark, data_dir)
         table = {r["token"]: list(r["weights"]) for r in weights.collect()}
 
         def scorer_factory():
@@ -166,4 +221,5 @@ def external_scoring(spark: SparkSession, data_dir: str, scorer_factory=None, pa
 
 
 def external_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return external_scoring(spark, data_dir)
+    """Throttled scoring of the first city's top reviews by the local service."""
+    return external_scoring(spark, data_dir, pause_s=0.001)

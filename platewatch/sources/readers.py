@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from .schemas import schema_of
+from .writers import EMPTY, EXACT_CSV, MICROSECONDS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,6 +62,27 @@ def read_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.json(path)
 
 
+UNREADABLE = "_unreadable"  # holds the text of a record that doesn't fit the schema
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """CSV files with a header line, read with declared types; ``UNREADABLE`` is null for records that fit them.
+
+    Null and empty texts stay apart, and so do white space, line breaks, commas
+    and quotes inside a field.  As a field may span lines, each file is one task.
+    """
+    rows = (spark.read.schema(schema.add(UNREADABLE, "string")).options(**EXACT_CSV, multiLine=True, emptyValue=EMPTY)
+            .option("columnNameOfCorruptRecord", UNREADABLE).csv(path))
+    texts = [f.name for f in schema if isinstance(f.dataType, StringType)]
+    return rows.replace(EMPTY, "", subset=texts)
+
+
+def read_exact_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Files of one JSON object per line, read with declared nested types; ``UNREADABLE`` as in ``read_exact_csv``."""
+    return (spark.read.schema(schema.add(UNREADABLE, "string"))
+            .options(columnNameOfCorruptRecord=UNREADABLE, **MICROSECONDS).json(path))
+
+
 def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """SQL over named DataFrames: ``run_sql(spark, "SELECT * FROM {t}", t=df)``."""
     return spark.sql(query, **tables)

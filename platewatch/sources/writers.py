@@ -17,6 +17,22 @@ EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 EMPTY = "\x00empty"
 
 
+MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+#: CSV files that give every value back: quotes are doubled, times keep their microseconds, and an empty text is
+#: quoted while a null is not.
+EXACT_CSV = {"header": True, "escape": '"', **MICROSECONDS, **EXACT}
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files with a header line from which ``read_exact_csv`` restores every value."""
+    df.write.options(**EXACT_CSV).csv(path)
+
+
+def write_exact_json(df: DataFrame, path: str) -> None:
+    """Write ``df`` with one JSON object per line, null fields included."""
+    df.write.options(ignoreNullFields=False, **MICROSECONDS).json(path)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """Write ``df`` as Parquet (``mode`` 'errorifexists' or 'overwrite'); return the row count.
 

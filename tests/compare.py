@@ -8,7 +8,8 @@ import math
 import duckdb
 
 TABLES = ("establishments", "inspections", "businesses", "reviews", "tone_responses", "verified_pairs",
-          "crowd_labels", "second_city_rates", "risk_features", "abbreviations", "tone_lexicon")
+          "crowd_labels", "second_city_rates", "risk_features", "abbreviations", "tone_lexicon", "tone_replies",
+          "cluster_centres")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -74,3 +74,28 @@ def test_csv_and_json_sources_round_trip(spark, scratch, small):
     rev.write.json(f"{scratch}/rev_json")
     again = read_json(spark, f"{scratch}/rev_json", schema=schema_of("reviews"))
     assert sorted(map(str, again.collect())) == sorted(map(str, rev.collect()))
+
+
+def test_exact_files_give_every_value_back(spark, scratch):
+    """Made-up texts that careless files would change, and a record that doesn't fit the schema."""
+    from datetime import datetime
+
+    from platewatch.plans.imports import import_files
+    from platewatch.sources.readers import read_exact_csv, read_exact_json
+    from platewatch.sources.writers import write_exact_csv, write_exact_json
+    texts = ["", None, " ", " a ", 'say "hi"', '"', '""', "a,b", "one\ntwo", "one\r\ntwo", "back\\slash", '\\"', "é😀", "#x", "null", "\\N", "-"]
+    rows = [(i, t, t, t, i if t else None, t, None, datetime(2020, 1, 2, 3, 4, 5, 678901)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, schema_of("inspections"))
+    for write, read in ((write_exact_csv, read_exact_csv), (write_exact_json, read_exact_json)):
+        out = f"{scratch}/{read.__name__}"
+        write(table, f"{out}/files")
+        found, counts = import_files(spark, f"{out}/files", "inspections", f"{out}/tables", read)
+        assert sorted(map(tuple, found.collect())) == rows and counts == {"imported": len(rows), "unreadable": 0}
+    with open(f"{scratch}/bad.json", "w") as file:
+        file.write('{"SERIAL_NUMBER": 1}\n{"SERIAL_NUMBER": "many"}\n{broken\n')
+    found, counts = import_files(spark, f"{scratch}/bad.json", "inspections", f"{scratch}/tables", read_exact_json)
+    assert [r.SERIAL_NUMBER for r in found.collect()] == [1] and counts == {"imported": 1, "unreadable": 2}
+    with open(f"{scratch}/bad.csv", "w") as file:
+        file.write(",".join(table.columns) + "\n1,p,d,t,3,A,,\nmany,p,d,t,3,A,,\n")
+    found, counts = import_files(spark, f"{scratch}/bad.csv", "inspections", f"{scratch}/more", read_exact_csv)
+    assert [r.SERIAL_NUMBER for r in found.collect()] == [1] and counts == {"imported": 1, "unreadable": 1}
