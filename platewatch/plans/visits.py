@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import leading_date
 from ..operators.linkage import one_to_one
+from ..operators.ranking import count_above
 from ..operators.rates import inspection_rates
 from ..operators.relational import latest_per_key
 from ..session import work_path
@@ -76,23 +77,10 @@ def rated_permits(spark: SparkSession, data_dir: str) -> DataFrame:
         rates.select(F.col("permit").alias("PERMIT_NUMBER"), "vio_per_year", "four_band"), "PERMIT_NUMBER")
 
 
-def share_above(rows: DataFrame, scope: str, value: str, buckets: int = 1000) -> DataFrame:
-    """``scope``, ``value`` and ``share``: how many of the scope's other rows have a strictly higher value.
-
-    Rows are counted by value first.  Approximate quantiles cut the values into
-    ranges, so that a scope with all rows is ranked range by range in many
-    tasks; sums over the ranges, at most ``buckets`` per scope, give the rest.
-    The share is null for a scope's only row.
-    """
-    counts = rows.groupBy(scope, value).agg(F.count("*").alias("_n"))
-    cuts = sorted(set(counts.approxQuantile(value, [i / buckets for i in range(1, buckets)], 1 / (4 * buckets))))
-    ranged = counts.withColumn("_range", F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda c: c < F.col(value))))
-    higher = lambda keys, order: F.coalesce(F.sum("_n").over(
-        Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranges = ranged.groupBy(scope, "_range").agg(F.sum("_n").alias("_n")).select(
-        scope, "_range", higher([scope], "_range").alias("_beyond"), F.sum("_n").over(Window.partitionBy(scope)).alias("_all"))
-    return (ranged.withColumn("_within", higher([scope, "_range"], value)).join(ranges, [scope, "_range"])
-            .select(scope, value, F.when(F.col("_all") > 1, (F.col("_within") + F.col("_beyond")) / (F.col("_all") - 1)).alias("share")))
+def share_above(rows: DataFrame, scope: str, value: str) -> DataFrame:
+    """``scope``, ``value`` and ``share``: how many of the scope's other rows have a strictly higher value; null for an only row."""
+    return count_above(rows, scope, value).select(
+        scope, value, F.when(F.col("total") > 1, F.col("above") / (F.col("total") - 1)).alias("share"))
 
 
 def restaurant_standing(permits: DataFrame) -> DataFrame:
