@@ -22,15 +22,16 @@ def current_visits(inspections: DataFrame) -> DataFrame:
             .agg(F.max("INSPECTION_DEMERITS").alias("demerits")))
 
 
-def outcome_history(links: DataFrame, inspections: DataFrame, reviews: DataFrame) -> DataFrame:
+def outcome_history(links: DataFrame, visits: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each visit of a linked permit beside the reviews written since the visit before.
 
-    A review counts for the first visit after its date, so no visit sees a later
-    review and none is counted twice.  Reviews are added up by business and day
-    before they meet the visits, so a business with very many reviews brings at
-    most one row per day.  The days of a permit's visits travel as one sorted list.
+    ``visits`` are those of ``current_visits``.  A review counts for the first
+    visit after its date, so no visit sees a later review and none is counted
+    twice.  Reviews are added up by business and day before they meet the
+    visits, so a business with very many reviews brings at most one row per
+    day.  The days of a permit's visits travel as one sorted list.
     """
-    visits = links.join(current_visits(inspections), F.col("lv_id") == F.col("permit")).drop("permit")
+    visits = links.join(visits, F.col("lv_id") == F.col("permit")).drop("permit")
     before = F.lag("inspection_date").over(Window.partitionBy("lv_id").orderBy("inspection_date"))
     visits = visits.withColumn("previous_date", before)
     days = (reviews.dropDuplicates(["review_id"]).withColumn("day", leading_date("date")).where("day IS NOT NULL")
@@ -49,8 +50,8 @@ def outcome_history(links: DataFrame, inspections: DataFrame, reviews: DataFrame
 def outcome_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training history for predicting inspection outcomes, written as a table."""
     out = work_path(spark, "outcome_history")
-    write_parquet(outcome_history(one_to_one(read_table(spark, data_dir, "verified_pairs")), read_table(spark, data_dir, "inspections"),
-                                  read_table(spark, data_dir, "reviews")), out)
+    write_parquet(outcome_history(one_to_one(read_table(spark, data_dir, "verified_pairs")),
+                                  current_visits(read_table(spark, data_dir, "inspections")), read_table(spark, data_dir, "reviews")), out)
     return spark.read.parquet(out)
 
 
