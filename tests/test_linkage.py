@@ -1,5 +1,8 @@
 """Edit-distance matching: small cases with known answers and a brute-force check on real tables."""
 
+from pyspark.sql import functions as F
+
+from platewatch.operators import linkage
 from platewatch.sources.readers import read_table
 from platewatch.operators.linkage import nearest_matches, one_to_one, unique_right_links
 from platewatch.plans import linking
@@ -46,6 +49,26 @@ def test_small_tiles_give_the_same_answer(spark):
     assert sorted(wide.collect()) == sorted(tiny.collect())
 
 
+def test_rows_are_copied_into_few_tiles_at_any_size():
+    for rows in (400_000, 2_400_000):
+        left, right = linkage._chunks(rows * rows, 512, 1024)
+        assert rows / left <= 25 and rows / right <= 25 and max(left, right) <= linkage.MOST_ROWS
+
+
+def test_blocked_cascade(spark):
+    left, right = frames(spark)
+    # Made-up districts for the test: the closest name of "a" is in another one.
+    left = left.withColumn("zone", F.when(F.col("id") == "a", "N").otherwise("S"))
+    right = right.withColumn("zone", F.when(F.col("business_id").isin("3", "6"), "N").otherwise("S"))
+    keys = [("long_name", "name"), ("address_key", "address")]
+    found = nearest_matches(left, right, "id", "business_id", keys, ("zone", "zone"))
+    want = set()
+    for a in left.collect():
+        near = [((lev(a.long_name, b.name), lev(a.address_key, b.address)), b.business_id) for b in right.collect() if a.zone == b.zone]
+        want |= {(a.id, b, *d) for d, b in near if d == min(near)[0]}
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_one_to_one_and_unique_links(spark):
     # Made-up link pairs for the test.
     rows = [("a", "x"), ("a", "y"), ("b", "y"), ("c", "z"), ("d", "z"), ("e", "w"), ("f", "v"), ("f", "v")]
