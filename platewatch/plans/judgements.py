@@ -32,7 +32,8 @@ def settle_labels(labels: DataFrame, rounds: int = 20) -> DataFrame:
     found = supports(judged.withColumn("weight", F.lit(1.0)))
     for _ in range(rounds):
         shared = F.col("judgements") > 1
-        weights = judged.join(found, "yelp_id").groupBy("worker_id").agg(
+        # The supports grow with the businesses, so they are shuffled: a broadcast would send them through the driver each round.
+        weights = judged.join(found.hint("merge"), "yelp_id").groupBy("worker_id").agg(
             ((1 + F.sum(F.when(shared, F.get("supports", F.col("risk"))).otherwise(0.0)))
              / (1 + F.count_if(shared))).alias("weight"))
         found = stored(supports(judged.join(weights, "worker_id")), "supports")

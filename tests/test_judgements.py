@@ -76,3 +76,30 @@ def test_adjusted_ratings(spark, request, tables):
 def test_no_ratings(spark, small):
     empty = read_table(spark, small, "reviews").limit(0)
     assert ratings.rank_restaurants(empty, read_table(spark, small, "businesses")).count() == 0
+
+
+def test_growing_tables_are_not_broadcast(spark, small, monkeypatch):
+    """Each round's supports are joined by a shuffle, even where they are small enough to send to every task."""
+    plans, store = [], judgements.stored
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(judgements, "stored", watched)
+    judgements.settle_labels(read_table(spark, small, "crowd_labels"), rounds=1)
+    assert "strategy=merge" in plans[-1]
+
+
+def test_ranking_steps_carry_numbers_instead_of_ids(spark, small, monkeypatch):
+    kinds, store = [], ratings.stored
+
+    def watched(df, name):
+        if name == "offsets":
+            kinds.append(df.schema["business"].dataType.simpleString())
+            assert "strategy=merge" in df._jdf.queryExecution().optimizedPlan().toString() or len(kinds) % 2
+        return store(df, name)
+
+    monkeypatch.setattr(ratings, "stored", watched)
+    ratings.rank_restaurants_job(spark, small)
+    assert kinds and set(kinds) == {"bigint"}
