@@ -10,7 +10,7 @@ from ..operators.relational import latest_per_key, union_batches
 from ..operators.lookups import fits_in_map
 from ..operators.tones import (enrich_text, latest_responses, lexicon_scores, lexicon_weights, parsed_scores,
                                tone_document, tone_profiles)
-from ..session import work_path
+from ..session import stored, work_path
 from ..sources.readers import read_table
 from ..sources.schemas import schema_of
 from ..sources.versioned import BucketedTable, fingerprint
@@ -79,7 +79,9 @@ def compare_scorers(hosted: DataFrame, local: DataFrame) -> DataFrame:
 
 
 def compare_scorers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compare_scorers(latest_responses(read_table(spark, data_dir, "tone_responses")), lexicon_scores_job(spark, data_dir))
+    """Agreement of both scorers; the local scores are stored, because each tone would otherwise score the texts anew."""
+    local = stored(lexicon_scores_job(spark, data_dir), "lexicon-scores")
+    return compare_scorers(latest_responses(read_table(spark, data_dir, "tone_responses")), local)
 
 
 def merge_responses(spark: SparkSession, target_root: str, delivery: DataFrame,

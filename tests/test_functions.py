@@ -107,3 +107,11 @@ def test_flatten_tone_response_and_external_scorer(spark):
     out = enrich_text(df, "review_id", "text", factory).select("review_id", flatten_tone_response("response").alias("t"))
     sizes = {r["review_id"]: len(r["t"]) for r in out.collect()}
     assert sizes == {"r1": 13, "r2": 0, "r3": 0, "r4": 0}
+
+
+def test_tone_comparison_scores_each_text_once(spark):
+    import os
+
+    from platewatch.plans.tones import compare_scorers_job
+    plan = compare_scorers_job(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all(lower(" not in plan
