@@ -1,5 +1,6 @@
 """Edit-distance matching: small cases with known answers and a brute-force check on real tables."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from platewatch.operators import linkage
@@ -55,6 +56,20 @@ def test_rows_are_copied_into_few_tiles_at_any_size():
         assert rows / left <= 25 and rows / right <= 25 and max(left, right) <= linkage.MOST_ROWS
 
 
+def test_copies_of_both_sides_take_little_disk():
+    for rows in (400_000, 2_400_000):
+        left, right = linkage._chunks(rows * rows, 512, 1024)
+        assert rows / left + rows / right <= 24
+    # Made-up businesses for the test.
+    texts = [f"Blue Wok {n * 7919 % 9000} OAK STREET LAS VEGAS, NV {89100 + n % 70}" for n in range(2000)]
+    group = pa.table({"_key": [""] * 2000, "_lgroup": [3] * 2000, "_id": list(range(2000)), "_blk": [""] * 2000, "_text": texts})
+    packed = linkage.pack_group(group)
+    assert packed.select(["_key", "_lgroup"]).to_pylist() == [{"_key": "", "_lgroup": 3}]
+    assert len(packed["_rows"][0].as_py()) < sum(map(len, texts)) / 2
+    rows = pa.ipc.open_stream(packed["_rows"][0].as_buffer()).read_all()
+    assert dict(zip(rows["_id"].to_pylist(), rows["_text"].to_pylist(), strict=True)) == dict(enumerate(texts))
+
+
 def test_blocked_cascade(spark):
     left, right = frames(spark)
     # Made-up districts for the test: the closest name of "a" is in another one.
