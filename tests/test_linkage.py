@@ -70,6 +70,12 @@ def test_copies_of_both_sides_take_little_disk():
     assert dict(zip(rows["_id"].to_pylist(), rows["_text"].to_pylist(), strict=True)) == dict(enumerate(texts))
 
 
+def test_large_tables_are_copied_into_few_tiles():
+    for rows in (400_000, 2_400_000):
+        left, right = linkage._chunks(rows * rows, 512, 1024)
+        assert rows / left + rows / right <= 16
+
+
 def test_blocked_cascade(spark):
     left, right = frames(spark)
     # Made-up districts for the test: the closest name of "a" is in another one.
@@ -140,6 +146,18 @@ def test_blocked_agreement_counts(spark, small):
     assert abs(row["kept_share"] - row["shared_pairs"] / row["nearest_pairs"]) < 1e-12
 
 
+def test_agreement_counts_distinct_pairs_and_moves_no_match_again(spark):
+    # Made-up matches for the test; one is repeated.
+    near = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", "y"), ("b", "x"), ("c", "z")], "lv_id string, yelp_id string")
+    blocked = spark.createDataFrame([("a", "x"), ("b", "y"), ("d", "z")], "lv_id string, yelp_id string")
+    near, blocked = near.repartition("lv_id"), blocked.repartition("lv_id")
+    found = linking.blocked_agreement(near, blocked)
+    assert tuple(found.first()) == (4, 3, 1, 3, 3, 0.25)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert tuple(linking.blocked_agreement(near.limit(0), blocked.limit(0)).first()) == (0, 0, 0, 0, 0, None)
+
+
 def test_conflicts_and_kept_links_make_up_all_pairs(spark, odd):
     from collections import Counter
 
