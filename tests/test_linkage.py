@@ -158,6 +158,17 @@ def test_agreement_counts_distinct_pairs_and_moves_no_match_again(spark):
     assert tuple(linking.blocked_agreement(near.limit(0), blocked.limit(0)).first()) == (0, 0, 0, 0, 0, None)
 
 
+def test_linkage_job_builds_the_clean_permits_once(spark, small, tmp_path, monkeypatch):
+    built, build = [], linking.clean_table
+    monkeypatch.setattr(linking, "clean_table", lambda *given: built.append(given) or build(*given))
+    links, counts = linking.link_restaurants(spark, small, str(tmp_path / "out"))
+    assert len(built) == 1
+    assert sorted(links.collect()) == sorted(linking.one_to_one_job(spark, small).collect())
+    sheet = linking.verification_sheet_job(spark, small)
+    lines = [r.value for r in spark.read.text(str(tmp_path / "out/verification_lines")).collect()]
+    assert sorted(lines) == sorted(r.line for r in sheet.collect()) and counts["verification_lines"] == len(lines)
+
+
 def test_conflicts_and_kept_links_make_up_all_pairs(spark, odd):
     from collections import Counter
 
