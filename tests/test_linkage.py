@@ -158,6 +158,16 @@ def test_agreement_counts_distinct_pairs_and_moves_no_match_again(spark):
     assert tuple(linking.blocked_agreement(near.limit(0), blocked.limit(0)).first()) == (0, 0, 0, 0, 0, None)
 
 
+def test_precision_counts_distinct_pairs_and_moves_no_match_again(spark):
+    # Made-up matches for the test; one is repeated, and a missing id equals no other.
+    found = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", "y"), ("b", None), ("c", "z")], "lv_id string, yelp_id string")
+    verified = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", None), ("d", "z"), (None, "z")], "lv_id string, yelp_id string")
+    result = linking.precision_recall(found.repartition("lv_id"), verified)
+    assert tuple(result.first()) == (4, 4, 1, 0.25, 0.25)
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert tuple(linking.precision_recall(found.limit(0), verified.limit(0)).first()) == (0, 0, 0, None, None)
+
+
 def test_linkage_job_builds_the_clean_permits_once(spark, small, tmp_path, monkeypatch):
     built, build = [], linking.clean_table
     monkeypatch.setattr(linking, "clean_table", lambda *given: built.append(given) or build(*given))
